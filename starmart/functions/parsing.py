@@ -17,6 +17,9 @@ US_DATE_FORMAT = "M/d/yyyy"
 # exponent, no surrounding spaces, no suffix letters.
 PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
+# A decimal number with an optional exponent.
+NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
 # Characters kept when scrubbing formatted amounts such as "$1,200.50".
 SCRUB_KEEP = r"[^0-9.\-]"
 
@@ -44,16 +47,12 @@ def plain_number(c: str | Column) -> Column:
 def to_number(c: str | Column, fill: float | None = None, as_int: bool = False) -> Column:
     """Parse a number safely; junk, NaN and infinities become NULL (or ``fill``).
 
-    With ``as_int`` the value is rounded half-to-even and returned as a long.
-    A numeric column passes through unchanged apart from those rules.
+    Only plain decimal text (optionally with an exponent) parses, so suffixes
+    such as ``12d`` and words such as ``NaN`` never do.  With ``as_int`` the
+    value is rounded half-to-even and returned as a long.
     """
-    c = _col(c)
-    text = c.cast("string")
-    value = F.when(
-        text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"),
-        text.try_cast("double"),
-    )
-    value = F.when(F.isnan(value) | (F.abs(value) == float("inf")), None).otherwise(value)
+    text = _col(c).cast("string")
+    value = F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
     if as_int:
         value = F.bround(value, 0).try_cast("long")
     if fill is not None:
