@@ -19,6 +19,7 @@ into one property table first, and the transactions join that table once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
@@ -254,24 +255,34 @@ class Star:
         })
 
 
-def build_star(tables: dict[str, DataFrame], params: BuildParams = BuildParams()) -> Star:
+def build_star(
+    tables: dict[str, DataFrame],
+    params: BuildParams = BuildParams(),
+    materialize: Callable[[str, DataFrame], DataFrame] | None = None,
+) -> Star:
     """Build the star from source tables (raw or filled).
 
     Repeated ids follow the current-row rules of ``current_rows``; NULL foreign
-    keys match nothing.
+    keys match nothing.  ``materialize(name, df)``, when given, is applied to
+    the per-property activity and to each dimension before the fact uses them
+    (for example writing them out and reading them back), so the published
+    dimensions and the keys in the fact come from the same computation.
     """
+    def keep(name: str, df: DataFrame) -> DataFrame:
+        return materialize(name, df) if materialize is not None else df
+
     spark = tables["sale"].sparkSession
     sale = current_rows(tables["sale"], TABLES["sale"])
     rent = current_rows(tables["rent"], TABLES["rent"])
     prop = current_rows(tables["property"], TABLES["property"])
     commission = current_rows(tables["commission"], TABLES["commission"])
 
-    activity = property_activity(prop, tables["visit"], tables["maintenance"])
-    d_date = dim_date(spark, params.start, params.end)
-    d_loc = dim_location(tables["address"])
-    d_agent = dim_agent(tables["agent"], params.as_of)
-    d_details = dim_property_details(tables["features"], params.as_of)
-    d_listing = dim_listing(prop, activity)
+    activity = keep("property_activity", property_activity(prop, tables["visit"], tables["maintenance"]))
+    d_date = keep("Dim_Date", dim_date(spark, params.start, params.end))
+    d_loc = keep("Dim_Location", dim_location(tables["address"]))
+    d_agent = keep("Dim_Agent", dim_agent(tables["agent"], params.as_of))
+    d_details = keep("Dim_PropertyDetails", dim_property_details(tables["features"], params.as_of))
+    d_listing = keep("Dim_Listing", dim_listing(prop, activity))
 
     # One row per current property with every dimension key it resolves to.
     locations = attach_keys(location_attributes(tables["address"]), d_loc, LOCATION_ATTRS, "LocationID")

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import to_number
 from starmart.sources.schemas import SOURCE_TABLES, TABLES, TableSpec
 
-# Text tokens that exports use for "no value"; they become NULL when text files
-# are typed (Parquet and JDBC sources carry real NULLs).
-MISSING_TOKENS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None", "#N/A")
+# Text tokens that text exports use for "no value"; they become NULL when text
+# files are typed (Parquet and JDBC sources carry real NULLs).  Words such as
+# "N/A" stay as text: they are values of their own for the cleaning rules.
+MISSING_TOKENS = ("", "NULL", "null", "None")
 
 
 def table_path(base: str, name: str, fmt: str = "parquet") -> str:
@@ -57,7 +58,7 @@ def null_missing_tokens(df: DataFrame, tokens: Iterable[str] = MISSING_TOKENS) -
     tokens = list(tokens)
     return df.select(
         [
-            F.when(F.trim(F.col(c)).isin(tokens), None).otherwise(F.col(c)).alias(c)
+            F.when(F.col(c).isin(tokens), None).otherwise(F.col(c)).alias(c)
             if t == "string" else F.col(c)
             for c, t in df.dtypes
         ]

@@ -24,12 +24,14 @@ def write_csv_export(df: DataFrame, path: str) -> str:
     """Replace a CSV export with header, as one file in the folder ``path``.
 
     Exports are report-sized or meant for desktop tools; ``coalesce(1)`` keeps a
-    single part file without a shuffle.  Dates are written ISO, timestamps with
-    seconds.
+    single part file without a shuffle.  Text is written as is (surrounding
+    spaces kept), dates ISO, timestamps with seconds.
     """
     (
         df.coalesce(1).write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("dateFormat", "yyyy-MM-dd")
         .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(path)
