@@ -197,10 +197,9 @@ def detect_anomalies(
     model = fit_isolation_forest(complete, key, features, n_trees, sample_size, seed)
     spark = df.sparkSession
     scored = complete.withColumn("_score", model.score_column(spark))
-    from starmart.session import work_root
+    from starmart.session import materialize
 
-    work_root(spark)
-    scored = scored.checkpoint()
+    scored = materialize(scored, "anomaly-scores")
     cut = scored.agg(F.percentile("_score", F.lit(1.0 - contamination)).alias("q")).first()["q"]
     flagged = scored.where(F.col("_score") > F.lit(cut)).drop("_score")
     return flagged.withColumn("Anomaly", F.lit(-1).cast("long")), model

@@ -21,6 +21,8 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.session import materialize
+
 SEGMENT_FEATURES = (
     "LotArea", "Bedrooms", "Bathrooms", "Kitchens", "Floors", "ParkingArea",
     "BuiltSince", "MaintenanceExp", "TransactionValue",
@@ -116,10 +118,7 @@ def cluster(
     scaler = fit_scaler(rows, features)
     z_names = [f"z_{f}" for f in features]
     z = scaler.transform(rows).select(key, *features, *z_names)
-    from starmart.session import work_root
-
-    work_root(df.sparkSession)
-    z = z.checkpoint()
+    z = materialize(z, "segment-features")
     if z.limit(1).count() == 0:
         return rows.withColumn("PropertySegment", F.lit(None).cast("long")).limit(0), scaler, None, []
     vec = VectorAssembler(inputCols=z_names, outputCol="_zv").transform(z)
@@ -149,7 +148,7 @@ def cluster(
         changes = moved.where(F.col("_seg2") != F.col("seg")).limit(1).count()
         if changes == 0:
             break
-        assigned = moved.select(key, *features, *z_names, F.col("_seg2").alias("seg")).checkpoint()
+        assigned = materialize(moved.select(key, *features, *z_names, F.col("_seg2").alias("seg")), "segments")
     out = assigned.select(key, *features, F.col("seg").alias("PropertySegment"))
     return out, scaler, model, means
 
@@ -191,7 +190,7 @@ def train_price_model(
     features: Sequence[str] = PRICE_FEATURES,
     label: str = PRICE_LABEL,
     num_trees: int = 100,
-    max_depth: int = 10,
+    max_depth: int = 8,
     max_bins: int = 64,
     seed: int = 42,
 ) -> dict | None:
@@ -201,10 +200,7 @@ def train_price_model(
     rows = complete_rows(df, [*features, label]).select(key, *features, F.col(label).cast("double").alias(label))
     if not features or rows.limit(1).count() == 0:
         return None
-    from starmart.session import work_root
-
-    work_root(df.sparkSession)
-    rows = rows.checkpoint()
+    rows = materialize(rows, "price-features")
     test_flag = split_column(rows, key)
     flagged = rows.withColumn("_test", test_flag)
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(flagged)
@@ -213,6 +209,7 @@ def train_price_model(
     rf = RandomForestRegressor(
         featuresCol="features", labelCol=label, numTrees=num_trees, featureSubsetStrategy="all",
         maxDepth=max_depth, maxBins=max_bins, seed=seed, subsamplingRate=1.0, bootstrap=True,
+        maxMemoryInMB=1024, cacheNodeIds=True,
     )
     model = rf.fit(train)
     model.write().overwrite().save(model_path)

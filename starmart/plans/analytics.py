@@ -23,7 +23,7 @@ from starmart.operators.ordering import forward_fill
 from starmart.plans import reports
 from starmart.plans.jobs import load_snapshot
 from starmart.plans.warehouse import SNAPSHOT_COLUMNS
-from starmart.session import new_run_dir, work_root
+from starmart.session import materialize, new_run_dir
 from starmart.sources.writers import write_csv_export, write_jdbc_tables, write_table
 
 SNAPSHOT_TYPES = {
@@ -171,8 +171,7 @@ def run_snapshot_analytics(
     published = f"{out_dir}/published"
     build_fact_snapshot(spark, base_dir, published)
     snap, _ = read_snapshot_export(spark, f"{published}/fact_snapshot_csv")
-    work_root(spark)
-    snap = snap.checkpoint()
+    snap = materialize(snap, "snapshot-loaded")
 
     kpi = reports.kpi_summary(snap, run_time)
     stamp = run_time.strftime("%Y%m%d_%H%M%S")

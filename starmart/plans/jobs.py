@@ -14,23 +14,67 @@ from pyspark.sql import functions as F
 
 from starmart.plans import reports
 from starmart.plans.warehouse import (
-    BuildParams, Star, build_star, dim_agent as _dim_agent, dim_listing as _dim_listing,
+    FACT_COLUMNS, BuildParams, Star, build_star, dim_agent as _dim_agent, dim_listing as _dim_listing,
     dim_location as _dim_location, dim_property_details as _dim_property_details,
     fact_snapshot, property_activity as _property_activity,
     union_transactions as _union_transactions,
 )
 from starmart.operators.cleaning import current_rows
 from starmart.sources.schemas import STAR_INPUTS, TABLES
-from starmart.sources.tables import read_table, read_tables
+from starmart.session import materialize
+from starmart.sources.tables import read_table, read_tables, table_path
 
 DEFAULT_PARAMS = BuildParams()
 # The date the stored analytics run used as "now"; reports take it as a parameter.
 DEFAULT_RUN_TIME = dt.datetime(2025, 11, 13, 12, 21, 55)
 
 
+def input_signature(spark: SparkSession, paths: list[str]) -> tuple | None:
+    """Size, file count and modification time of each input path, from the
+    Hadoop file system; None when that is not available (no JVM gateway)."""
+    try:
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+    except Exception:
+        return None
+    sig = []
+    for p in paths:
+        path = jvm.org.apache.hadoop.fs.Path(p)
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            return None
+        summary = fs.getContentSummary(path)
+        sig.append((p, summary.getLength(), summary.getFileCount(), fs.getFileStatus(path).getModificationTime()))
+    return tuple(sig)
+
+
+# Materialized stars per (application, inputs, parameters).  Reports over the
+# same unchanged inputs reuse one build instead of rebuilding the star each time.
+_STARS: dict[tuple, tuple[dict, Star]] = {}
+
+
 def load_star(spark: SparkSession, base_dir: str, params: BuildParams = DEFAULT_PARAMS) -> tuple[dict, Star]:
+    """The star over the tables in ``base_dir``, materialized once per session.
+
+    Dimensions and per-property activity are written out before the fact is
+    built from them, then the fact with its origin columns is written, so
+    every report reads the same keys and none recomputes the joins.  A change
+    in any input file (size, count or modification time) gives a new build.
+    """
     tables = read_tables(spark, base_dir, STAR_INPUTS)
-    return tables, build_star(tables, params)
+    sig = input_signature(spark, [table_path(base_dir, n) for n in STAR_INPUTS])
+    key = (spark.sparkContext.applicationId, base_dir, params, sig)
+    if sig is not None and key in _STARS:
+        return _STARS[key]
+    star = build_star(tables, params, materialize=lambda name, df: materialize(df, name))
+    transactions = materialize(star.transactions, "transactions")
+    star = Star(
+        star.dim_date, star.dim_location, star.dim_agent, star.dim_property_details,
+        star.dim_listing, transactions.select(*FACT_COLUMNS), transactions,
+    )
+    if sig is not None:
+        _STARS[key] = (tables, star)
+    return tables, star
 
 
 def load_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,3 +70,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
     except ValueError:
         return 200
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the work root and read it back.
+
+    This cuts the plan lineage like a reliable checkpoint, but computes the
+    plan only once (an eager ``checkpoint`` without caching computes it twice)
+    and the result is column-pruned on every later read.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
