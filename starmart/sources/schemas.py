@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+
+_TYPES = {"long": LongType(), "double": DoubleType(), "string": StringType()}
 
 
 @dataclass(frozen=True)
@@ -27,31 +29,28 @@ class TableSpec:
     # which row is the current one (latest first column, then larger second).
     latest_by: tuple[str, ...] = ()
 
+    @property
+    def fields(self) -> list[tuple[str, str]]:
+        """(name, type) pairs, read from the DDL text without a Spark session."""
+        return [tuple(part.split()) for part in self.ddl.split(",")]
+
     @property
     def schema(self) -> StructType:
-        return StructType.fromDDL(self.ddl)
+        return StructType([StructField(n, _TYPES[t]) for n, t in self.fields])
 
     @property
     def columns(self) -> list[str]:
-        return [f.name for f in self.schema.fields]
+        return [n for n, _ in self.fields]
 
     @property
     def key(self) -> str:
         return self.columns[0]
 
     def numeric_columns(self) -> list[str]:
-        return [
-            f.name
-            for f in self.schema.fields
-            if f.dataType.typeName() in ("long", "integer", "double")
-        ]
+        return [n for n, t in self.fields if t in ("long", "double")]
 
     def text_columns(self) -> list[str]:
-        return [
-            f.name
-            for f in self.schema.fields
-            if f.dataType.typeName() == "string" and f.name not in self.date_columns
-        ]
+        return [n for n, t in self.fields if t == "string" and n not in self.date_columns]
 
 
 TABLES: dict[str, TableSpec] = {
