@@ -200,6 +200,8 @@ def detect_anomalies(
     from starmart.session import materialize
 
     scored = materialize(scored, "anomaly-scores")
-    cut = scored.agg(F.percentile("_score", F.lit(1.0 - contamination)).alias("q")).first()["q"]
+    from starmart.operators.quantiles import exact_percentiles
+
+    cut = exact_percentiles(scored, "_score", [], {"q": 1.0 - contamination}).first()["q"]
     flagged = scored.where(F.col("_score") > F.lit(cut)).drop("_score")
     return flagged.withColumn("Anomaly", F.lit(-1).cast("long")), model

@@ -24,21 +24,39 @@ def sessions(visits: DataFrame, gap_days: int = 14) -> DataFrame:
     """Per client, maximal runs of visits each at most ``gap_days`` after the
     previous one: client_id, session_start, session_end, visits, properties.
 
-    The window is partitioned by client, so each task orders one client's
-    visits; no global order is needed.
+    Session boundaries depend only on the distinct visit days of a client, so
+    the ordered window runs over (client, day) rows -- at most one per calendar
+    day, however many visits a client makes.  Visit counts and distinct
+    properties are then aggregated per session from (client, day) and
+    (client, session, property) groups, which spread a heavy client's rows over
+    many tasks.
     """
-    w = Window.partitionBy("client_id").orderBy("d", "visit_id")
+    days = visits.groupBy("client_id", "d").agg(F.count(F.lit(1)).alias("_n"))
+    w = Window.partitionBy("client_id").orderBy("d")
     prev = F.lag("d").over(w)
-    starts = visits.withColumn("_new", F.when(prev.isNull() | (F.datediff("d", prev) > gap_days), 1).otherwise(0))
-    numbered = starts.withColumn(
+    starts = days.withColumn("_new", F.when(prev.isNull() | (F.datediff("d", prev) > gap_days), 1).otherwise(0))
+    day_sessions = starts.withColumn(
         "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
-    return numbered.groupBy("client_id", "_session").agg(
+    ).drop("_new")
+    per_session = day_sessions.groupBy("client_id", "_session").agg(
         F.min("d").alias("session_start"),
         F.max("d").alias("session_end"),
-        F.count(F.lit(1)).cast("long").alias("visits"),
-        F.count_distinct("property_id").cast("long").alias("properties"),
-    ).drop("_session")
+        F.sum("_n").cast("long").alias("visits"),
+    )
+    properties = (
+        visits.where(F.col("property_id").isNotNull())
+        .select("client_id", "d", "property_id").distinct()
+        .join(day_sessions.select("client_id", "d", "_session"), ["client_id", "d"])
+        .select("client_id", "_session", "property_id").distinct()
+        .groupBy("client_id", "_session").agg(F.count(F.lit(1)).cast("long").alias("properties"))
+    )
+    return (
+        per_session.join(properties, ["client_id", "_session"], "left")
+        .select(
+            "client_id", "session_start", "session_end", "visits",
+            F.coalesce("properties", F.lit(0)).cast("long").alias("properties"),
+        )
+    )
 
 
 def visit_sessions(spark: SparkSession, base_dir: str) -> DataFrame:

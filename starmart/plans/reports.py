@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.calendar import period_label
 from starmart.operators.ordering import rank_descending
-from starmart.operators.quantiles import exact_median
+from starmart.operators.quantiles import exact_percentiles
 from starmart.plans.warehouse import Star
 
 
@@ -144,11 +144,12 @@ def kpi_summary(snapshot: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("TotalTransactions"),
         F.coalesce(F.sum(value), F.lit(0.0)).cast("double").alias("TotalTransactionValue"),
         F.avg(value).cast("double").alias("AvgTransactionValue"),
-        exact_median(value).alias("MedianTransactionValue"),
         F.coalesce(F.sum("MaintenanceExp").cast("double"), F.lit(0.0)).alias("TotalMaintenanceExp"),
         F.avg("NegotiationDays").cast("double").alias("AvgNegotiationDays"),
         F.avg("ClosingDays").cast("double").alias("AvgClosingDays"),
-    )
+    ).withColumn("_k", F.lit(1))
+    median = exact_percentiles(snapshot, "TransactionValue", [], {"MedianTransactionValue": 0.5})
+    head = head.join(median.withColumn("_k", F.lit(1)), "_k", "left")
     return head.select(
         F.lit(as_of).cast("timestamp").alias("SnapshotDate"),
         "TotalTransactions", "TotalTransactionValue", "AvgTransactionValue",
@@ -199,11 +200,17 @@ def location_price_stats(snapshot_with_type: DataFrame) -> DataFrame:
         F.col("TransactionValue").isNotNull() & (F.col("LotArea") > 0),
         F.col("TransactionValue") / F.col("LotArea"),
     )
-    return sales.groupBy("State", "City").agg(
+    head = sales.groupBy("State", "City").agg(
         F.count(F.lit(1)).cast("long").alias("Sales"),
-        exact_median(F.col("TransactionValue")).alias("MedianPrice"),
         F.avg(per_sqft).cast("double").alias("AvgPricePerSqft"),
     )
+    med = exact_percentiles(sales, "TransactionValue", ["State", "City"], {"MedianPrice": 0.5}).select(
+        F.col("State").alias("_s"), F.col("City").alias("_c"), "MedianPrice"
+    )
+    joined = head.join(
+        med, F.col("State").eqNullSafe(F.col("_s")) & F.col("City").eqNullSafe(F.col("_c")), "left"
+    )
+    return joined.select("State", "City", "Sales", "MedianPrice", "AvgPricePerSqft")
 
 
 # --------------------------------------------------------------------------- #
