@@ -91,3 +91,62 @@ def read_tables(
     fmt: str = "parquet",
 ) -> dict[str, DataFrame]:
     return {name: read_table(spark, base, name, fmt) for name in names}
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    name: str,
+    properties: dict | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read one source table from a relational database, conformed.
+
+    With a numeric ``partition_column`` (normally the table's id) and bounds,
+    the read is split into ``num_partitions`` range queries run in parallel
+    instead of one connection pulling the whole table.  Connection settings
+    come from the caller.
+    """
+    props = dict(properties or {})
+    reader = spark.read
+    if partition_column and lower_bound is not None and upper_bound is not None and num_partitions:
+        raw = reader.jdbc(
+            url, name, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+            numPartitions=num_partitions, properties=props,
+        )
+    else:
+        raw = reader.jdbc(url, name, properties=props)
+    return conform(raw, TABLES[name])
+
+
+def ingest_tables(
+    spark: SparkSession,
+    mode: str,
+    csv_dir: str | None = None,
+    jdbc_url: str | None = None,
+    jdbc_properties: dict | None = None,
+    json_dir: str | None = None,
+    names: Iterable[str] = SOURCE_TABLES,
+) -> dict[str, DataFrame]:
+    """Source tables from CSV exports ('csv'), a database ('db') or both
+    ('hybrid', optionally with JSON record exports), combined per table."""
+    from starmart.sources.exports import ingest_sources, read_json_records
+
+    names = list(names)
+    if mode not in ("csv", "db", "hybrid"):
+        raise ValueError("mode must be 'csv', 'db' or 'hybrid'")
+    parts: dict[str, dict[str, DataFrame]] = {}
+    if mode in ("csv", "hybrid"):
+        if not csv_dir:
+            raise ValueError("csv mode needs csv_dir")
+        parts["csv"] = {n: read_table(spark, csv_dir, n, fmt="csv") for n in names}
+    if mode in ("db", "hybrid"):
+        if not jdbc_url:
+            raise ValueError("db mode needs jdbc_url")
+        parts["db"] = {n: read_jdbc_table(spark, jdbc_url, n, jdbc_properties) for n in names}
+    if mode == "hybrid" and json_dir:
+        parts["api"] = read_json_records(spark, json_dir, names)
+    return ingest_sources(parts, names)
