@@ -71,20 +71,39 @@ def sequence_ids(
 ) -> DataFrame:
     """Number rows 1..n without gaps in the order of ``order_by``.
 
-    The first order column may be a small rank (such as 0 for sales, 1 for
-    rents) and the last must be a long id; rows are bucketed by range of
-    (leading columns, id) so each bucket is contiguous in the order.
+    The leading order columns are small ranks (such as 0 for sales, 1 for
+    rents) and the last is a long id.  Rows are split into buckets that are
+    contiguous in that order: per rank, the id range is cut at approximate
+    quantiles of the ids (one mergeable-sketch aggregate), so buckets hold
+    similar numbers of rows whatever the id distribution.  Each bucket is then
+    numbered by a partitioned window and offset by the sizes of the buckets
+    before it.
     """
     n = _bucket_count(df, n_buckets)
     id_col = order_by[-1]
     lead = list(order_by[:-1])
-    bounds = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    lo = int(bounds["lo"]) if bounds["lo"] is not None else 0
-    hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
-    bucket = range_bucket(F.col(id_col), lo, hi, n)
-    for c in reversed(lead):
-        # Leading columns are small ranks; shift them above the id buckets.
-        bucket = F.col(c).cast("long") * F.lit(n + 1) + bucket
+    probs = [i / n for i in range(1, n)]
+    cuts_by_rank = {
+        tuple(r[c] for c in lead): sorted(set(r["_q"] or []))
+        for r in df.groupBy(*lead).agg(F.percentile_approx(id_col, probs, 10_000).alias("_q")).collect()
+    }
+
+    def cut(cuts: list) -> Column:
+        expr = None
+        for i, b in enumerate(cuts):
+            expr = F.when(F.col(id_col) < F.lit(b), F.lit(i)) if expr is None else expr.when(F.col(id_col) < F.lit(b), F.lit(i))
+        return F.lit(len(cuts)) if expr is None else expr.otherwise(F.lit(len(cuts)))
+
+    bucket = None
+    for rank_values, cuts in cuts_by_rank.items():
+        shift = F.lit(0)
+        match = F.lit(True)
+        for c, v in zip(lead, rank_values):
+            shift = shift * F.lit(n + 1) + F.lit(v if v is not None else 0).cast("long")
+            match = match & F.col(c).eqNullSafe(F.lit(v))
+        value = (shift * F.lit(n + 1) + cut(cuts)).cast("long")
+        bucket = F.when(match, value) if bucket is None else bucket.when(match, value)
+    bucket = F.lit(0).cast("long") if bucket is None else bucket.otherwise(F.lit(None).cast("long"))
     return _number_within_buckets(
         df, bucket, [F.col(c).asc_nulls_first() for c in order_by], out
     )
