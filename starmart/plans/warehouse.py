@@ -287,14 +287,17 @@ def build_star(
     # One row per current property with every dimension key it resolves to.
     locations = attach_keys(location_attributes(tables["address"]), d_loc, LOCATION_ATTRS, "LocationID")
     profiles = attach_keys(agent_profiles(tables["agent"], params.as_of), d_agent, AGENT_ATTRS, "AgentID")
-    listings = attach_keys(listing_attributes(prop, activity), d_listing, LISTING_ATTRS, "ListingID")
-    property_keys = (
+    with_activity = (
         prop.select(
             "property_id", "address_id", "agent_id", "feature_id",
             parse_us_date("listing_date").alias("listing_date"), "asking_amount",
+            F.col("listing_type").alias("ListingType"),
         )
-        .join(activity.select("property_id", "LastVisit", "MaintenanceExp"), "property_id", "left")
-        .join(listings.select("property_id", "ListingID"), "property_id", "left")
+        .join(activity.select("property_id", "NumVisits", "LastVisit", "MaintenanceExp"), "property_id", "left")
+        .withColumn("NumVisits", F.coalesce("NumVisits", F.lit(0)).cast("long"))
+    )
+    property_keys = (
+        attach_keys(with_activity, d_listing, LISTING_ATTRS, "ListingID")
         .join(locations.select("address_id", "LocationID"), "address_id", "left")
         .join(profiles.select("agent_id", "AgentID"), "agent_id", "left")
         .select(
