@@ -56,13 +56,6 @@ def _number_within_buckets(
     )
 
 
-def range_bucket(col: Column, low: int, high: int, n_buckets: int) -> Column:
-    """Bucket of a long in [low, high] split into ``n_buckets`` equal ranges;
-    monotone in ``col``."""
-    width = max(1, -(-(high - low + 1) // n_buckets))
-    return F.floor((col - F.lit(low)) / F.lit(width)).cast("long")
-
-
 def sequence_ids(
     df: DataFrame,
     order_by: Sequence[str],
@@ -181,22 +174,25 @@ def rank_descending(df: DataFrame, value: str, out: str, n_buckets: int | None =
     """SQL ``RANK() OVER (ORDER BY value DESC)`` without a single-task window.
 
     Rank = 1 + number of rows with a larger value, so ties share a rank.  Rows are
-    first counted per distinct value; distinct values are split into descending
-    value ranges, the running count of larger values is taken inside each range
-    and offset by the totals of earlier ranges (a table of one row per range).
-    NULL values get a NULL rank.
+    first counted per distinct value; distinct values are cut into ranges at
+    approximate quantiles (so ranges hold similar numbers of values however the
+    values are spread), the running count of larger values is taken inside each
+    range, and offset by the totals of the ranges above it (a table of one row
+    per range).  NULL values get a NULL rank.
     """
     n = _bucket_count(df, n_buckets)
     counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_c"))
-    bounds = counts.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    if bounds["lo"] is None:
+    probs = [i / n for i in range(1, n)]
+    cuts = counts.agg(F.percentile_approx(F.col(value).cast("double"), probs, 10_000).alias("q")).first()["q"]
+    if cuts is None:
         return df.withColumn(out, F.lit(None).cast("long"))
-    lo, hi = float(bounds["lo"]), float(bounds["hi"])
-    width = (hi - lo) / n if hi > lo else 1.0
-    bucket = F.least(
-        F.greatest(F.floor((F.lit(hi) - F.col(value).cast("double")) / F.lit(width)), F.lit(0)),
-        F.lit(n - 1),
-    ).cast("long")
+    cuts = sorted(set(cuts))
+    v = F.col(value).cast("double")
+    # Descending ranges: values at or above the highest cut come first.
+    bucket = None
+    for i, b in enumerate(reversed(cuts)):
+        bucket = F.when(v >= F.lit(b), F.lit(i)) if bucket is None else bucket.when(v >= F.lit(b), F.lit(i))
+    bucket = (F.lit(0) if bucket is None else bucket.otherwise(F.lit(len(cuts)))).cast("long")
     tagged = counts.withColumn(_BUCKET, bucket)
     larger_in_bucket = F.coalesce(
         F.sum("_c").over(

@@ -34,3 +34,16 @@ def test_rank_descending_matches_sql_rank(spark):
     got = {r["id"]: r["r"] for r in rank_descending(df, "v", "r", n_buckets=3).collect()}
     want = {i: 1 + sum(1 for w in vals if w > v) for i, v in enumerate(vals)}
     assert got == want
+
+
+def test_numbering_and_ranking_with_skewed_values(spark):
+    # One huge outlier next to many small, clustered values.
+    ids = list(range(1, 500)) + [10**12]
+    df = spark.createDataFrame([(0, i) for i in ids], "kind long, id long")
+    out = sequence_ids(df, ["kind", "id"], "n", n_buckets=8).orderBy("n").collect()
+    assert [r["id"] for r in out] == sorted(ids)
+    assert [r["n"] for r in out] == list(range(1, len(ids) + 1))
+    vals = [float(i % 7) for i in range(300)] + [1e15]
+    vdf = spark.createDataFrame([(i, v) for i, v in enumerate(vals)], "id long, v double")
+    got = {r["id"]: r["r"] for r in rank_descending(vdf, "v", "r", n_buckets=8).collect()}
+    assert got == {i: 1 + sum(1 for w in vals if w > v) for i, v in enumerate(vals)}
