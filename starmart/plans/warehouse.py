@@ -313,7 +313,10 @@ def build_star(
         .where(F.col("Date").between(F.lit(params.start), F.lit(params.end)))
         .withColumn("_kind", F.when(F.col("TransactionType") == "Sale", 0).otherwise(1))
     )
-    tx = sequence_ids(tx, ["_kind", "SourceID"], "TransactionID")
+    # Numbering reads the in-range transactions twice (id quantiles, then the
+    # numbering itself); materializing them first avoids recomputing the
+    # deduplication of sales and leases.
+    tx = sequence_ids(keep("in_range_transactions", tx), ["_kind", "SourceID"], "TransactionID")
 
     comm = commission.select(
         "commission_id",
