@@ -185,3 +185,37 @@ def upsert_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     log = ListingLog(spark, f"{new_run_dir(spark, 'listings')}/log")
     log.merge(read_table(spark, base_dir, "property"), 0)
     return log.current()
+
+
+# --------------------------------------------------------------------------- #
+# Listing load per agent
+# --------------------------------------------------------------------------- #
+
+def agent_listing_load(property_: DataFrame, visit: DataFrame, maintenance: DataFrame) -> DataFrame:
+    """Per agent_id of the current listings: Listings, Visits (distinct visits
+    to those listings) and VisitShare (percent of all visits to listed
+    properties).  Visits are aggregated per property first, so a heavily
+    visited listing or a busy agent never lands whole in one task."""
+    from starmart.plans.warehouse import property_activity
+
+    prop = current_rows(property_, TABLES["property"])
+    per_property = prop.select("property_id", "agent_id").join(
+        property_activity(prop, visit, maintenance).select("property_id", "NumVisits"), "property_id", "left"
+    )
+    per_agent = per_property.where(F.col("agent_id").isNotNull()).groupBy("agent_id").agg(
+        F.count(F.lit(1)).cast("long").alias("Listings"),
+        F.coalesce(F.sum("NumVisits"), F.lit(0)).cast("long").alias("Visits"),
+    )
+    total = per_property.agg(F.coalesce(F.sum("NumVisits"), F.lit(0)).alias("_all")).withColumn("_k", F.lit(1))
+    return (
+        per_agent.withColumn("_k", F.lit(1)).join(total, "_k")
+        .select(
+            "agent_id", "Listings", "Visits",
+            F.when(F.col("_all") > 0, 100.0 * F.col("Visits") / F.col("_all")).cast("double").alias("VisitShare"),
+        )
+    )
+
+
+def agent_listing_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = read_tables(spark, base_dir, ["property", "visit", "maintenance"])
+    return agent_listing_load(t["property"], t["visit"], t["maintenance"])

@@ -268,3 +268,21 @@ APPROX_TOP_VISITED_PROPERTIES_SQL = """
 WITH v AS (SELECT DISTINCT visit_id, property_id FROM visit WHERE property_id IS NOT NULL)
 SELECT property_id, CAST(count(*) AS BIGINT) AS Visits FROM v GROUP BY property_id
 HAVING count(*) > 0.01 * (SELECT count(*) FROM v)"""
+
+AGENT_LISTING_LOAD_SQL = f"""
+WITH p AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY property_id
+      ORDER BY ld IS NULL, ld DESC, asking_amount IS NULL, asking_amount DESC,
+               address_id DESC NULLS LAST, owner_id DESC NULLS LAST, agent_id DESC NULLS LAST,
+               feature_id DESC NULLS LAST, listing_date DESC NULLS LAST, listing_type DESC NULLS LAST) AS rn
+    FROM (SELECT *, {_date('listing_date')} AS ld FROM (SELECT DISTINCT * FROM property)))
+  WHERE rn = 1),
+v AS (SELECT property_id, count(*) AS nv FROM (SELECT DISTINCT * FROM visit)
+      WHERE property_id IS NOT NULL GROUP BY property_id),
+pv AS (SELECT p.agent_id, coalesce(v.nv, 0) AS nv FROM p LEFT JOIN v USING (property_id)),
+tot AS (SELECT sum(nv) AS t FROM pv)
+SELECT agent_id, CAST(count(*) AS BIGINT) AS Listings, CAST(sum(nv) AS BIGINT) AS Visits,
+       CASE WHEN (SELECT t FROM tot) > 0 THEN 100.0 * sum(nv) / (SELECT t FROM tot) END AS VisitShare
+FROM pv WHERE agent_id IS NOT NULL GROUP BY agent_id"""
