@@ -21,9 +21,11 @@ from starmart.operators import isolation_forest as iforest
 from starmart.operators import models
 from starmart.operators.ordering import forward_fill
 from starmart.plans import reports
-from starmart.plans.jobs import load_snapshot
+from starmart.plans.jobs import input_signature, load_snapshot
 from starmart.plans.warehouse import SNAPSHOT_COLUMNS
 from starmart.session import materialize, new_run_dir
+from starmart.sources.schemas import STAR_INPUTS
+from starmart.sources.tables import table_path
 from starmart.sources.writers import write_csv_export, write_jdbc_tables, write_table
 
 SNAPSHOT_TYPES = {
@@ -141,18 +143,36 @@ def _train(spark: SparkSession, snap: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
+# Price models saved in this session, per (application, inputs), so scoring
+# applies the model the training job saved for the same tables.
+_SAVED_MODELS: dict[tuple, str] = {}
+
+
+def _model_key(spark: SparkSession, base_dir: str) -> tuple | None:
+    sig = input_signature(spark, [table_path(base_dir, n) for n in STAR_INPUTS])
+    return None if sig is None else (spark.sparkContext.applicationId, base_dir, sig)
+
+
 def train_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "price-model")
-    return _train(spark, load_snapshot(spark, base_dir), out_dir)
+    result = _train(spark, load_snapshot(spark, base_dir), out_dir)
+    row = result.first()
+    key = _model_key(spark, base_dir)
+    if row is not None and key is not None:
+        _SAVED_MODELS[key] = row["model_path"]
+    return result
 
 
 def score_price_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every complete transaction with a saved model (trained first when
-    no path is given)."""
+    """Score every complete transaction with a saved model: the given path, else
+    the model the training job saved for these tables in this session, else a
+    newly trained one."""
     snap = load_snapshot(spark, base_dir)
     if model_path is None:
-        out_dir = new_run_dir(spark, "price-model")
-        trained = _train(spark, snap, out_dir).first()
+        key = _model_key(spark, base_dir)
+        model_path = _SAVED_MODELS.get(key) if key is not None else None
+    if model_path is None:
+        trained = train_price_model(spark, base_dir).first()
         if trained is None:
             return spark.createDataFrame([], "TransactionID long, PredictedValue double")
         model_path = trained["model_path"]
