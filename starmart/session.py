@@ -72,6 +72,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return 200
 
 
+#: Folders that ``materialize`` wrote in this process, by the files they hold.
+_written: dict[str, str] = {}
+
+
 def materialize(df, name: str = "stage"):
     """Write ``df`` once as Parquet under the work root and read it back.
 
@@ -82,4 +86,20 @@ def materialize(df, name: str = "stage"):
     spark = df.sparkSession
     path = new_run_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    _written[path.rsplit("/", 1)[-1]] = path
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(df) -> None:
+    """Delete the folders behind a table that ``materialize`` wrote in this process.
+
+    Call it when the last reader of the table has finished.  Tables from anywhere
+    else are left alone.
+    """
+    jvm = df.sparkSession._jvm
+    conf = df.sparkSession._jsc.hadoopConfiguration()
+    for folder in {f.rsplit("/", 2)[-2] for f in df.inputFiles()}:
+        path = _written.pop(folder, None)
+        if path:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)
