@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, line_dedup, packing, simhash, toxicity
+from starmart.llm import bpe, html_content, license_scan, line_dedup, packing, permutation_index, simhash, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -58,3 +58,19 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode_column(F.col("ids"), file), 256).alias("decoded_sha256"),
     )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = table(spark, sf_dir, "pages").select("page_id", "url", html_content.main_text_column(F.col("html")).alias("text"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents are a known licence text, and which carry a known licence notice."""
+    return license_scan.scan_licenses(table(spark, sf_dir, "documents"), license_scan.known_licenses(spark))
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest rows by inner product for every twentieth embedding."""
+    return permutation_index.nearest_neighbours(table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", k=20)
