@@ -86,7 +86,7 @@ def learn_weights(pages: Iterable[str]) -> ContentWeights:
     odds = lambda a, b: math.log((a + 0.5) / (b + 0.5))
     weights = {n: max(-3.0, min(3.0, odds(main[n], other[n]))) for n in main.keys() | other.keys()}
     # A tag costs little, so that a long advert or list of links inside an article doesn't split it.
-    costs = {t: -0.1 if t in _INLINE else -0.1 + min(0.0, max(-1.0, odds(tag_main[t], tag_other[t]) / 3)) for t in tag_main.keys() | tag_other.keys()}
+    costs = {t: -0.02 + (0.0 if t in _INLINE else min(0.0, odds(tag_main[t], tag_other[t]) / 20)) for t in tag_main.keys() | tag_other.keys()}
     return ContentWeights(weights, costs)
 
 
@@ -94,7 +94,7 @@ def _word_weight(names: frozenset, weights: ContentWeights) -> float:
     """Boilerplate anywhere around a word decides; otherwise the strongest sign of content does."""
     known = [weights.names[n] for n in names if n in weights.names and n not in ("html", "body", "div", "a", "ul", "li", "h")]
     lowest = min(known, default=0.0)
-    return lowest / 10 if lowest < -1.0 else max(0.1, min(1.0, max(known, default=0.0)))
+    return lowest / 50 if lowest < -1.0 else max(0.1, min(1.0, max(known, default=0.0)))
 
 
 def main_text(page: str | None, weights: ContentWeights) -> str:
@@ -105,7 +105,7 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     cache: dict[frozenset, float] = {}
     for tag, names, text in _tokens(page or ""):
         if tag:
-            total += weights.tags.get(tag, -0.1)
+            total += weights.tags.get(tag, -0.02)
             pieces.append(("" if tag in _INLINE else " ", True))
         else:
             weight = cache.get(names)

@@ -11,6 +11,8 @@ whose bins have reached the lower bound, total length over capacity, is done.
 
 from __future__ import annotations
 
+import json
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -18,10 +20,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from starmart.llm.bpe import byte_letters
 from starmart.session import discard, materialize
 
 #: Pieces a shard holds on average; each shard leaves at most about one sequence part-filled.
@@ -32,29 +36,46 @@ _STATE = "shard long, island int, lengths binary, solutions array<binary>, fitne
 class ChunkEncoder(dict):
     """Token ids, as little-endian unsigned 32-bit bytes, of chunks without spaces or line feeds.
 
-    For tokenizers that drop white space and never join words across it, the ids of a
-    text are those of its chunks in a row.  A full memory starts afresh.
+    For tokenizers that lower-case, drop white space and never join words across it, the
+    ids of a text are those of its chunks in a row.  New ASCII chunks take a short way: a
+    byte-pair encoder with the same merges, in which the byte 255, which no text holds,
+    stands for the end of a word.  The tokenizer itself encodes all others.  A full
+    memory starts afresh.
     """
 
-    def __init__(self, definition: str, size: int = 300_000):
+    #: How the tokenizer splits lower-case ASCII.
+    WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.A)
+    END = b"\xff"
+
+    def __init__(self, definition: str, size: int = 400_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
         self.size = size
+        model = json.loads(definition)["model"]
+        suffix = model["end_of_word_suffix"]
+        value = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
+        raw = lambda token: b"".join(value[c] for c in token.removesuffix(suffix)) + (self.END if token.endswith(suffix) else b"")
+        order = [bytes([b]) for b in range(256)] + [bytes([b]) + self.END for b in range(256)] + [raw(a + b) for a, b in model["merges"]]
+        ranks = {token: rank for rank, token in enumerate(dict.fromkeys(order))}
+        self.pairs = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
+        numbers = {ranks[raw(token)]: number for token, number in model["vocab"].items()}
+        self.ids = [numbers.get(rank, 0).to_bytes(4, "little") for rank in range(len(ranks))]
+
+    def __missing__(self, chunk: str) -> bytes:
+        if chunk.isascii() and "<|" not in chunk:
+            piece = self.pairs._core_bpe.encode_single_piece
+            ids = b"".join([self.ids[i] for word in self.WORDS.findall(chunk.lower()) for i in piece(word.encode() + self.END)])
+        else:
+            ids = np.array(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
+        if len(self) >= self.size:
+            self.clear()
+        self[chunk] = ids
+        return ids
 
     def encode(self, text: str) -> bytes:
-        chunks = text.replace("\n", " ").split(" ")
-        new = [c for c in set(chunks) if c not in self]
-        if new:
-            if len(self) + len(new) > self.size:
-                self.clear()
-                new = list(set(chunks))
-            for i in range(0, len(new), 4096):
-                part = new[i : i + 4096]
-                for chunk, ids in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                    self[chunk] = np.array(ids.ids, dtype="<u4").tobytes()
-        return b"".join(map(self.__getitem__, chunks))
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
@@ -69,7 +90,8 @@ def _cut(definition: str, capacity: int, end_id: int):
         for batch in batches:
             rows = []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "") + np.array([end_id], dtype="<u4").tobytes()
+                ids = encoder.encode(text.as_py() or "")
+                ids += np.array([end_id], dtype="<u4").tobytes()
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))
