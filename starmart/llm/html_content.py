@@ -23,7 +23,7 @@ from starmart.llm.labelled_pages import PAGES
 
 #: Elements whose content is never text of the page, and comments, doctypes and the like.
 _SKIPPED = r"<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|head|textarea)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|\Z)"
-_TOKEN = re.compile(_SKIPPED + r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)|([^<]+|<)", re.I | re.S)
+_TOKEN = re.compile(_SKIPPED + r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/a-z][^>]*(?:>|\Z)|([^<]+|<)", re.I | re.S)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Elements that have no end tag.
