@@ -34,16 +34,6 @@ def parse_us_date(c: str | Column) -> Column:
     return F.try_to_date(c.cast("string"), US_DATE_FORMAT)
 
 
-def is_plain_number(c: str | Column) -> Column:
-    return _col(c).cast("string").rlike(PLAIN_NUMBER)
-
-
-def plain_number(c: str | Column) -> Column:
-    """Text that is a plain decimal number as a double, else NULL."""
-    c = _col(c).cast("string")
-    return F.when(c.rlike(PLAIN_NUMBER), c.try_cast("double"))
-
-
 def to_number(c: str | Column, fill: float | None = None, as_int: bool = False) -> Column:
     """Parse a number safely; junk, NaN and infinities become NULL (or ``fill``).
 

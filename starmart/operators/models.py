@@ -158,29 +158,24 @@ def cluster(
 # --------------------------------------------------------------------------- #
 
 def split_column(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int = 42) -> Column:
-    """True for held-out rows: a seeded hash of the key below a cut.
+    """True for held-out rows: exactly the ``test_fraction`` of rows with the smallest seeded hash.
 
-    For up to a million rows the cut is the exact ``test_fraction`` quantile of
-    the hashes (a bounded top-k), so the held-out share is exact; above that the
-    hash range is cut at ``test_fraction`` directly.  Either way the split
-    depends only on the keys, never on partitioning.
+    Hashes are counted in 65,536 equal ranges, which finds the range that holds the cut;
+    only that range is then ordered.  The split depends on the keys alone, never on
+    partitioning or size.  Keys must be unique.
     """
-    h = F.xxhash64(F.lit(seed), F.col(key))
-    n = df.count()
-    if n == 0:
+    hashed = F.xxhash64(F.lit(seed), F.col(key))
+    span = F.shiftright(hashed, 48)
+    counts = sorted((r["span"], r["count"]) for r in df.groupBy(span.alias("span")).count().collect())
+    left = round(test_fraction * sum(n for _, n in counts))
+    for value, n in counts:
+        if left <= n:
+            break
+        left -= n
+    if not counts or not left:
         return F.lit(False)
-    if n <= 1_000_000:
-        n_test = int(round(test_fraction * n))
-        if n_test == 0:
-            return F.lit(False)
-        cut = (
-            df.select(h.alias("_h"), F.col(key))
-            .orderBy("_h", key).limit(n_test)
-            .agg(F.max(F.struct("_h", key)).alias("m")).first()["m"]
-        )
-        cut_h, cut_key = F.lit(cut[0]).cast("long"), F.lit(cut[1]).cast("long")
-        return (h < cut_h) | ((h == cut_h) & (F.col(key) <= cut_key))
-    return F.pmod(h, F.lit(1_000_000)) < F.lit(int(test_fraction * 1_000_000))
+    cut = df.where(span == value).select(hashed.alias("h"), F.col(key).alias("k")).orderBy("h", "k").limit(left).agg(F.max(F.struct("h", "k")).alias("last")).first()["last"]
+    return (hashed < cut["h"]) | ((hashed == cut["h"]) & (F.col(key) <= cut["k"]))
 
 
 def train_price_model(

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,16 @@ def _bucket_count(df: DataFrame, n_buckets: int | None) -> int:
     return 4 * shuffle_partitions(df.sparkSession)
 
 
+def range_bucket(df: DataFrame, value: Column, cuts: Sequence[float], out: str) -> DataFrame:
+    """Number of ``cuts`` at or below each value, found by binary search, as a long.
+
+    Missing values get one more than the largest number.
+    """
+    splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    search = Bucketizer(splits=splits, inputCol="_cut_value", outputCol=out, handleInvalid="keep")
+    return search.transform(df.withColumn("_cut_value", value.cast("double"))).withColumn(out, F.col(out).cast("long")).drop("_cut_value")
+
+
 def _number_within_buckets(
     df: DataFrame, bucket: Column, order_by: Sequence[Column], out: str
 ) -> DataFrame:
@@ -81,22 +92,19 @@ def sequence_ids(
         for r in df.groupBy(*lead).agg(F.percentile_approx(id_col, probs, 10_000).alias("_q")).collect()
     }
 
-    def cut(cuts: list) -> Column:
-        expr = None
-        for i, b in enumerate(cuts):
-            expr = F.when(F.col(id_col) < F.lit(b), F.lit(i)) if expr is None else expr.when(F.col(id_col) < F.lit(b), F.lit(i))
-        return F.lit(len(cuts)) if expr is None else expr.otherwise(F.lit(len(cuts)))
-
-    bucket = None
-    for rank_values, cuts in cuts_by_rank.items():
-        shift = F.lit(0)
+    bucket = F.lit(None).cast("long")
+    found = []
+    for i, (rank_values, cuts) in enumerate(cuts_by_rank.items()):
+        shift = F.lit(0).cast("long")
         match = F.lit(True)
         for c, v in zip(lead, rank_values):
             shift = shift * F.lit(n + 1) + F.lit(v if v is not None else 0).cast("long")
             match = match & F.col(c).eqNullSafe(F.lit(v))
-        value = (shift * F.lit(n + 1) + cut(cuts)).cast("long")
-        bucket = F.when(match, value) if bucket is None else bucket.when(match, value)
-    bucket = F.lit(0).cast("long") if bucket is None else bucket.otherwise(F.lit(None).cast("long"))
+        found.append(f"_range{i}")
+        df = range_bucket(df, F.when(match, F.col(id_col)), cuts, found[-1])
+        bucket = F.when(match, shift * F.lit(n + 1) + F.col(found[-1])).otherwise(bucket)
+    df = df.withColumn(_BUCKET, bucket).drop(*found)
+    bucket = F.col(_BUCKET)
     return _number_within_buckets(
         df, bucket, [F.col(c).asc_nulls_first() for c in order_by], out
     )
@@ -187,13 +195,8 @@ def rank_descending(df: DataFrame, value: str, out: str, n_buckets: int | None =
     if cuts is None:
         return df.withColumn(out, F.lit(None).cast("long"))
     cuts = sorted(set(cuts))
-    v = F.col(value).cast("double")
     # Descending ranges: values at or above the highest cut come first.
-    bucket = None
-    for i, b in enumerate(reversed(cuts)):
-        bucket = F.when(v >= F.lit(b), F.lit(i)) if bucket is None else bucket.when(v >= F.lit(b), F.lit(i))
-    bucket = (F.lit(0) if bucket is None else bucket.otherwise(F.lit(len(cuts)))).cast("long")
-    tagged = counts.withColumn(_BUCKET, bucket)
+    tagged = range_bucket(counts, F.col(value), cuts, _BUCKET).withColumn(_BUCKET, F.lit(len(cuts)) - F.col(_BUCKET))
     larger_in_bucket = F.coalesce(
         F.sum("_c").over(
             Window.partitionBy(_BUCKET).orderBy(F.col(value).desc())

@@ -25,8 +25,6 @@ from starmart.session import materialize
 from starmart.sources.tables import read_table, read_tables, table_path
 
 DEFAULT_PARAMS = BuildParams()
-# The date the stored analytics run used as "now"; reports take it as a parameter.
-DEFAULT_RUN_TIME = dt.datetime(2025, 11, 13, 12, 21, 55)
 
 
 def input_signature(spark: SparkSession, paths: list[str]) -> tuple | None:
@@ -176,8 +174,9 @@ def poor_condition_closing(spark: SparkSession, base_dir: str) -> DataFrame:
 # Snapshot and dashboard reports
 # --------------------------------------------------------------------------- #
 
-def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.kpi_summary(load_snapshot(spark, base_dir), DEFAULT_RUN_TIME)
+def kpi_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Headline figures as of the given time, the time of the run by default."""
+    return reports.kpi_summary(load_snapshot(spark, base_dir), as_of or dt.datetime.now())
 
 
 def top_positions_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -210,8 +209,3 @@ def agent_commission_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def agent_performance(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.agent_performance(load_star(spark, base_dir)[1].transactions)
-
-
-def sale_rows_in_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Snapshot rows that come from the sale table."""
-    return _snapshot_with_type(load_star(spark, base_dir)[1]).where(F.col("TransactionType") == "Sale")

@@ -18,6 +18,7 @@ from starmart.functions.calendar import period_label
 from starmart.operators.ordering import rank_descending
 from starmart.operators.quantiles import exact_percentiles
 from starmart.plans.warehouse import Star
+from starmart.session import materialize
 
 
 def _star_rows(star: Star, *dims: str) -> DataFrame:
@@ -284,4 +285,5 @@ def agent_performance(transactions: DataFrame) -> DataFrame:
             F.avg("ClosingDays").cast("double").alias("AvgClosingDays"),
         )
     )
-    return rank_descending(per_agent, "TotalValue", "ValueRank")
+    # The ranks join back on the totals, and a sum of doubles that is computed twice may differ.
+    return rank_descending(materialize(per_agent, "agent-totals"), "TotalValue", "ValueRank")

@@ -46,12 +46,6 @@ class TableSpec:
     def key(self) -> str:
         return self.columns[0]
 
-    def numeric_columns(self) -> list[str]:
-        return [n for n, t in self.fields if t in ("long", "double")]
-
-    def text_columns(self) -> list[str]:
-        return [n for n, t in self.fields if t == "string" and n not in self.date_columns]
-
 
 TABLES: dict[str, TableSpec] = {
     spec.name: spec

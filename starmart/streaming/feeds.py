@@ -138,7 +138,8 @@ def stream_daily_visits(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- #
 
 def _row_hash(cols: Sequence[str]) -> F.Column:
-    return F.xxhash64(*[F.col(c) for c in cols])
+    """Hash of a whole row.  Spark's hash skips missing cells, so which cells are missing is hashed too."""
+    return F.xxhash64(*[F.col(c) for c in cols], *[F.col(c).isNull() for c in cols])
 
 
 def transaction_trend_stream(sales: DataFrame, rents: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.cleaning import drop_header_rows
@@ -27,6 +28,16 @@ def test_json_array_object_and_empty(spark, tmp_path):
     assert (row["sale_id"], row["sale_amount"], row["sale_date"]) == (7, 1000.5, "1/2/2024")
 
 
+def test_broken_json_is_named(spark, tmp_path):
+    os.makedirs(tmp_path / "sale.json")
+    # Made-up records for the test; the second file is cut off.
+    (tmp_path / "sale.json" / "good.json").write_text('[{"sale_id": 1, "sale_amount": 5}]')
+    (tmp_path / "sale.json" / "cut.json").write_text('[{"sale_id": 2, "sale_amount": 6}, {"sale_id"')
+    with pytest.raises(ValueError, match="cut.json") as error:
+        read_json_records(spark, str(tmp_path), ["sale"])
+    assert "good.json" not in str(error.value)
+
+
 def test_header_rows_are_dropped(spark, tmp_path):
     path = tmp_path / "contract.csv"
     # Made-up export for the test: two concatenated files, one header upper-cased.
@@ -53,5 +64,5 @@ def test_snapshot_export_is_scrubbed_and_filled(spark, tmp_path):
     path.write_text(header + "\n" + "\n".join(rows) + "\n")
     out, dropped = read_snapshot_export(spark, str(path))
     got = [(r["TransactionID"], r["TransactionValue"]) for r in out.collect()]
-    assert got == [(1, 1200.5), (1, 5.0), (4, 9.0)] or got == [(1, 1200.5), (1, 5.0), (1, 9.0)]
+    assert got == [(1, 1200.5), (1, 5.0), (1, 9.0)]
     assert dropped.first()["dropped_rows"] == 2

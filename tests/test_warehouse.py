@@ -1,11 +1,9 @@
 """Laws of the full warehouse build, and the fact on hand-checked rows."""
 
-import datetime as dt
-
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.filling import resolve_repeated_ids
+from starmart.plans.filling import fill_table, resolve_repeated_ids
 from starmart.plans.pipelines import build_warehouse
 from starmart.plans.warehouse import build_star
 from starmart.sources.schemas import SOURCE_TABLES, TABLES
@@ -27,7 +25,7 @@ def test_warehouse_laws(spark, odd_dir, tmp_path):
     n = fact.count()
     assert sorted(r[0] for r in fact.select("TransactionID").collect()) == list(range(1, n + 1))
     for key, dim in [("DateID", star.dim_date), ("LocationID", star.dim_location), ("AgentID", star.dim_agent),
-                     ("ListingID", star.dim_listing)]:
+                     ("ListingID", star.dim_listing), ("PropertyDetailsID", star.dim_property_details)]:
         unmatched = fact.where(F.col(key).isNotNull()).join(dim, key, "left_anti").count()
         assert unmatched == 0, key
     # Filling never changes a present value.
@@ -40,42 +38,45 @@ def test_warehouse_laws(spark, odd_dir, tmp_path):
 
 
 def test_repeated_ids_can_fail(spark, odd_dir):
-    with pytest.raises(ValueError, match="repeated ids"):
-        resolve_repeated_ids(read_tables(spark, odd_dir, ["sale"]), "fail")
+    sales = read_tables(spark, odd_dir, ["sale"])
+    with pytest.raises(ValueError, match="repeated ids in sale") as error:
+        resolve_repeated_ids(sales, "fail")
+    listed = spark.read.parquet(str(error.value).rsplit(" ", 1)[1])
+    assert listed.count() == sales["sale"].distinct().groupBy("sale_id").count().where("count > 1").count()
+
+
+def test_unreadable_dates_stay_and_are_left_out(spark):
+    # Made-up sales: one date is in another layout, one is missing.
+    rows = [(1, 1, "3/4/2024", None, None, 10.0), (2, 1, "3/4/2024", None, None, 10.0), (3, 1, "2021-08-07 noon", None, None, 10.0), (4, 1, None, None, None, 10.0)]
+    filled = fill_table("sale", spark.createDataFrame(rows, TABLES["sale"].schema))
+    assert {r["sale_id"]: r["sale_date"] for r in filled.collect()} == {1: "3/4/2024", 2: "3/4/2024", 3: "2021-08-07 noon", 4: "3/4/2024"}
 
 
 def test_fact_on_hand_checked_rows(spark):
-    # Made-up rows for the test: two sales and one lease on three properties.
-    def df(name, rows):
-        return spark.createDataFrame(rows, TABLES[name].schema)
+    """Two flats: one sold after a viewing and two repairs, one let without either."""
+    def df(name, *rows):
+        columns = TABLES[name].schema.names
+        return spark.createDataFrame([tuple(r.get(c) for c in columns) for r in rows], TABLES[name].schema)
 
-    t = {
-        "address": df("address", [(1, "1 A St", "New York", "NY", "10001", None, None),
-                                   (2, "2 B St", "Los Angeles", "CA", "90001", None, None),
-                                   (3, "3 C St", "Chicago", "IL", "60601", None, None)]),
-        "agent": df("agent", [(1, "x", "Female", None, None, "3/10/1989", 1, "6/1/2015", "Senior Agent"),
-                               (2, "y", "Male", None, None, "11/5/1986", 2, "4/20/2016", "Junior Agent"),
-                               (3, "z", "Female", None, None, "7/19/1990", 3, "2/10/2018", "Listing Agent")]),
-        "features": df("features", [(1, 2500, 3, 2, 1, 2, 300, 2015, 8), (2, 3200, 4, 3, 1, 2, 400, 2018, 9),
-                                     (3, 1800, 2, 1, 1, 1, 200, 2012, 7)]),
-        "property": df("property", [(1, 1, 1, 1, 1, "5/15/2023", "Sale", 450000.0),
-                                     (2, 2, 2, 2, 2, "7/20/2023", "Rent", 2500.0),
-                                     (3, 3, 3, 3, 3, "8/10/2023", "Sale", 380000.0)]),
-        "maintenance": df("maintenance", [(1, 1, "6/1/2023", "x", 500.0, None), (2, 2, "8/1/2023", "x", 700.0, None),
-                                           (3, 3, "9/1/2023", "x", 1200.0, None)]),
-        "visit": df("visit", [(1, 1, "6/15/2023", 1, None), (2, 2, "8/10/2023", 1, None), (3, 3, "9/5/2023", 1, None)]),
-        "commission": df("commission", [(1, 0.05, 22500.0, "x", None), (2, 0.03, 75.0, "x", None),
-                                         (3, 0.04, 15200.0, "x", None)]),
-        "sale": df("sale", [(1, 1, "6/20/2023", 1, 1, 450000.0), (2, 3, "9/20/2023", 1, 3, 380000.0)]),
-        "rent": df("rent", [(1, 2, "8/15/2023", None, None, 2500.0, 1, 2, 1)]),
+    # Made-up rows for the test.
+    tables = {
+        "address": df("address", {"address_id": 71, "city": "Harbor Falls", "state": "Oregon", "zip_code": "97009"}, {"address_id": 72, "city": "Plum Creek", "state": "Iowa", "zip_code": "52001"}),
+        "agent": df("agent", {"agent_id": 31, "agent_gender": "Male", "agent_dob": "2/2/1970", "hire_date": "1/9/2020", "title": "Broker"}),
+        "features": df("features", {"feature_id": 41, "no_bedrooms": 5, "condition_rating": 2}, {"feature_id": 42, "no_bedrooms": 1, "condition_rating": 6}),
+        "property": df(
+            "property",
+            {"property_id": 11, "address_id": 71, "agent_id": 31, "feature_id": 41, "listing_date": "1/1/2024", "listing_type": "Sale", "asking_amount": 90000.0},
+            {"property_id": 12, "address_id": 72, "agent_id": 31, "feature_id": 42, "listing_date": "2/1/2024", "listing_type": "Rent", "asking_amount": 800.0},
+        ),
+        "maintenance": df("maintenance", {"maintenance_id": 1, "property_id": 11, "maintenance_date": "1/3/2024", "cost": 40.0}, {"maintenance_id": 2, "property_id": 11, "maintenance_date": "1/4/2024", "cost": 2.0}),
+        "visit": df("visit", {"visit_id": 1, "property_id": 11, "visit_date": "1/20/2024", "client_id": 5}),
+        "commission": df("commission", {"commission_id": 21, "commission_rate": 2.0, "commission_amount": 1700.0}),
+        "sale": df("sale", {"sale_id": 1, "property_id": 11, "sale_date": "1/31/2024", "commission_id": 21, "sale_amount": 85000.0}),
+        "rent": df("rent", {"rent_id": 1, "property_id": 12, "agreement_date": "2/11/2024", "rent_amount": 790.0}),
     }
-    star = build_star(t)
-    fact = {r["TransactionID"]: r for r in star.fact.collect()}
-    assert sorted(fact) == [1, 2, 3]
-    assert [fact[i]["DateID"] for i in (1, 2, 3)] == [536, 628, 592]
-    assert [fact[i]["MaintenanceExp"] for i in (1, 2, 3)] == [500, 1200, 700]
-    assert [fact[i]["NegotiationDays"] for i in (1, 2, 3)] == [5, 15, 5]
-    assert [fact[i]["ClosingDays"] for i in (1, 2, 3)] == [36, 41, 26]
-    agents = {(r["AgeCat"], r["AgentSince"]) for r in star.dim_agent.collect()}
-    assert agents == {("Adult", 10), ("Adult", 9), ("Adult", 7)}
-    assert star.dim_date.where(F.col("Date") == dt.date(2022, 1, 1)).first()["Week"] == 1
+    sale, rent = build_star(tables).fact.orderBy("TransactionID").collect()
+    # 2024-01-31 is day 761 counted from 2022-01-01, and 2024-02-11 is day 772.
+    assert (sale["DateID"], rent["DateID"]) == (761, 772)
+    assert (sale["ClosingDays"], rent["ClosingDays"]) == (30, 10)
+    assert sale["NegotiationDays"] == 11
+    assert sale["MaintenanceExp"] == 42
