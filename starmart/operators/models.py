@@ -215,6 +215,11 @@ def train_price_model(
     return {"train_rows": n_train, "test_rows": n_test, "r2_score": r2, "model_path": model_path}
 
 
+def feature_importance(model_path: str, features: Sequence[str] = PRICE_FEATURES) -> list[tuple[str, float]]:
+    """Each feature's share of the error that the saved forest's splits remove."""
+    return list(zip(features, (float(x) for x in RandomForestRegressionModel.load(model_path).featureImportances.toArray())))
+
+
 def r2_score(pred: DataFrame, label: str, prediction: str = "prediction") -> float | None:
     """1 - residual / total sum of squares around the mean label, in one pass."""
     row = pred.agg(

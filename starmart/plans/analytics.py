@@ -21,11 +21,9 @@ from starmart.operators import isolation_forest as iforest
 from starmart.operators import models
 from starmart.operators.ordering import forward_fill
 from starmart.plans import reports
-from starmart.plans.jobs import input_signature, load_snapshot
+from starmart.plans.jobs import load_snapshot
 from starmart.plans.warehouse import SNAPSHOT_COLUMNS
-from starmart.session import materialize, new_run_dir
-from starmart.sources.schemas import STAR_INPUTS
-from starmart.sources.tables import table_path
+from starmart.session import latest_version, materialize, new_run_dir, new_version
 from starmart.sources.writers import write_csv_export, write_jdbc_tables, write_table
 
 SNAPSHOT_TYPES = {
@@ -143,40 +141,36 @@ def _train(spark: SparkSession, snap: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
-# Price models saved in this session, per (application, inputs), so scoring
-# applies the model the training job saved for the same tables.
-_SAVED_MODELS: dict[tuple, str] = {}
+def train_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train and save the price model; by default where later sessions find it."""
+    return _train(spark, load_snapshot(spark, base_dir), out_dir or new_version(spark, "price-model", base_dir))
 
 
-def _model_key(spark: SparkSession, base_dir: str) -> tuple | None:
-    sig = input_signature(spark, [table_path(base_dir, n) for n in STAR_INPUTS])
-    return None if sig is None else (spark.sparkContext.applicationId, base_dir, sig)
+def saved_price_model(spark: SparkSession, base_dir: str) -> str | None:
+    """Path of the newest saved model for these tables; trains one only if there is none."""
+    done = "price_model/metadata/_SUCCESS"
+    version = latest_version(spark, "price-model", base_dir, done)
+    if version is None:
+        train_price_model(spark, base_dir)
+        version = latest_version(spark, "price-model", base_dir, done)
+    return version and f"{version}/price_model"
 
 
-def train_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or new_run_dir(spark, "price-model")
-    result = _train(spark, load_snapshot(spark, base_dir), out_dir)
-    row = result.first()
-    key = _model_key(spark, base_dir)
-    if row is not None and key is not None:
-        _SAVED_MODELS[key] = row["model_path"]
-    return result
+def price_model_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which property features drive the saved price model: shares that sum to 1, ranked."""
+    path = saved_price_model(spark, base_dir)
+    shares = models.feature_importance(path) if path else []
+    rows = [(name, share, 1 + sum(other > share for _, other in shares)) for name, share in shares]
+    return spark.createDataFrame(rows, "Feature string, Importance double, Rank long")
 
 
 def score_price_model(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
-    """Score every complete transaction with a saved model: the given path, else
-    the model the training job saved for these tables in this session, else a
-    newly trained one."""
+    """Score every complete transaction with the given model, else the newest saved one."""
     snap = load_snapshot(spark, base_dir)
-    if model_path is None:
-        key = _model_key(spark, base_dir)
-        model_path = _SAVED_MODELS.get(key) if key is not None else None
-    if model_path is None:
-        trained = train_price_model(spark, base_dir).first()
-        if trained is None:
-            return spark.createDataFrame([], "TransactionID long, PredictedValue double")
-        model_path = trained["model_path"]
-    return models.score_price_model(snap, "TransactionID", model_path)
+    path = model_path or saved_price_model(spark, base_dir)
+    if path is None:
+        return spark.createDataFrame([], "TransactionID long, PredictedValue double")
+    return models.score_price_model(snap, "TransactionID", path)
 
 
 def run_snapshot_analytics(

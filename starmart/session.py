@@ -8,7 +8,9 @@ so a cluster job never writes to a machine-local path.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,6 +59,28 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def new_version(spark: SparkSession, name: str, source: str) -> str:
+    """A new folder for the next version of what a job keeps about the tables in ``source``.
+
+    Versions stand side by side under the work root and the newest complete one counts,
+    so a later session finds it and a failed run never harms the one before.
+    """
+    return f"{_versions(spark, name, source)}/{time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, name: str, source: str, done: str = "_SUCCESS") -> str | None:
+    """The newest version that holds the file ``done``, or None."""
+    jvm = spark._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(_versions(spark, name, source))
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = sorted((str(s.getPath()) for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
+    return next((p for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(f"{p}/{done}"))), None)
+
+
+def _versions(spark: SparkSession, name: str, source: str) -> str:
+    return f"{work_root(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended settings where the session leaves them unset."""
     for key, value in RECOMMENDED_CONF.items():
