@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_us_date
-from starmart.operators.cleaning import current_rows, merge_latest
+from starmart.operators.cleaning import current_rows
 from starmart.plans.jobs import load_star, _snapshot_with_type
 from starmart.session import new_run_dir
 from starmart.sources.schemas import TABLES
 from starmart.sources.tables import read_table, read_tables
+from starmart.streaming.upsert import KeyedTable
+
+LISTING_VALUES = tuple(c for c in TABLES["property"].columns if c not in ("property_id", "listing_date"))
 
 
 # --------------------------------------------------------------------------- #
@@ -151,40 +154,40 @@ def approx_top_visited_properties(spark: SparkSession, base_dir: str) -> DataFra
 # Current listings
 # --------------------------------------------------------------------------- #
 
-class ListingLog:
-    """Current listings as a merge of every listing record ever merged in.
+class CurrentListings:
+    """The stored table of current listings: one row per property.
 
-    ``merge`` appends a batch of records (replacing that batch's folder when it
-    is replayed); ``current`` merges all records per property_id, column by
-    column, the most recent non-missing value winning.  Because the per-column
-    rule needs the date each value came from, records are kept rather than
-    pre-merged rows.
+    Beside each value the table keeps the listing date it came from, so a batch merges
+    into the rows it touches without the records that came before.  Merging takes the
+    greater of two dated values, so batches may overlap, repeat or arrive late.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
+        self.table = KeyedTable(spark, path, ["property_id"])
 
     def merge(self, records: DataFrame, batch_id: int) -> None:
-        records.dropDuplicates().write.mode("overwrite").parquet(f"{self.path}/batch={int(batch_id)}")
+        """Update or insert the properties of a batch of listing records."""
+        date = parse_us_date("listing_date")
+        dated = records.select("property_id", date.alias("listing_date"), *[
+            F.when(F.col(c).isNotNull(), F.struct(date.isNotNull().alias("known"), date.alias("date"), F.col(c).alias("value"))).alias(c)
+            for c in LISTING_VALUES
+        ])
+        stored = self.table.before(batch_id)
+        if stored is not None:
+            dated = dated.unionByName(stored.join(records.select("property_id").distinct(), "property_id", "left_semi"))
+        self.table.upsert(dated.groupBy("property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]), batch_id)
 
     def current(self) -> DataFrame:
-        log = self.spark.read.parquet(self.path).drop("batch")
-        return latest_listings(log)
-
-
-def latest_listings(property_: DataFrame) -> DataFrame:
-    """One row per property_id; listing_date is the latest parsed date."""
-    typed = property_.withColumn("listing_date", parse_us_date("listing_date"))
-    return merge_latest(typed, "property_id", F.col("listing_date"), "listing_date").select(
-        TABLES["property"].columns
-    )
+        return self.table.current().select(*[
+            F.col(f"{c}.value").alias(c) if c in LISTING_VALUES else F.col(c) for c in TABLES["property"].columns
+        ])
 
 
 def upsert_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    log = ListingLog(spark, f"{new_run_dir(spark, 'listings')}/log")
-    log.merge(read_table(spark, base_dir, "property"), 0)
-    return log.current()
+    """Merge the listing records into a table of current listings and return it."""
+    listings = CurrentListings(spark, new_run_dir(spark, "listings"))
+    listings.merge(read_table(spark, base_dir, "property"), 0)
+    return listings.current()
 
 
 # --------------------------------------------------------------------------- #

@@ -1,11 +1,10 @@
-"""A keyed target table that micro-batches upsert into.
-
-Each micro-batch writes its changed rows to its own folder ``batch=<id>``
-(replacing that folder if the batch is replayed after a failure, so replays are
-idempotent).  The current table is, per key, the row from the newest batch:
-streaming aggregates in update mode emit the full new value of each changed
-key, so the newest row is the current one.  Reading the current table is one
-aggregate over the log with map-side combining.
+"""A keyed target table that batches upsert into.
+
+Rows are dealt to buckets by a hash of their key.  A batch rewrites only the buckets
+its keys fall into, each to one row per key, under a folder of its own
+(``batch=<id>/bucket=<n>``).  The current table is each bucket as its newest batch left
+it.  A batch that is replayed after a failure replaces its own folder and starts from
+the batches before it, so nothing is doubled.
 """
 
 from __future__ import annotations
@@ -15,34 +14,59 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BATCH = "batch"
+from starmart.session import discard, materialize
+
+BATCH, BUCKET = "batch", "bucket"
 
 
 class KeyedTable:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    """``buckets`` must stay the same for the life of a table; size it so that one bucket suits one task."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int = 16):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
+        self.buckets = buckets
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        """Insert the batch's rows or replace those with the same key; a batch has each key once."""
+        payload = [c for c in batch.columns if c not in self.keys]
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(self.buckets)).cast("int")
+        # Written first: a streaming batch may only be computed once.
+        new = materialize(batch.withColumn(BUCKET, bucket), "upsert-batch")
+        rows = new.withColumn("_new", F.lit(1))
+        stored = self._newest(int(batch_id))
+        if stored is not None:
+            touched = F.broadcast(new.select(BUCKET).distinct())  # at most one row a bucket
+            rows = stored.join(touched, BUCKET, "left_semi").withColumn("_new", F.lit(0)).unionByName(rows)
+        merged = rows.groupBy(BUCKET, *self.keys).agg(F.max_by(F.struct(*payload), "_new").alias("_row"))
+        (
+            merged.select(*[F.col(f"_row.{c}") if c in payload else F.col(c) for c in batch.columns], BUCKET)
+            .repartition(BUCKET).write.partitionBy(BUCKET).mode("overwrite").parquet(f"{self.path}/{BATCH}={int(batch_id)}")
+        )
+        discard(new)
 
-    def _log(self) -> DataFrame | None:
+    def _newest(self, before: int | None = None) -> DataFrame | None:
+        """Each bucket as the newest batch (of those before the given one) left it, or None."""
         try:
-            return self.spark.read.parquet(self.path)
+            log = self.spark.read.parquet(self.path)
         except Exception as exc:  # no batch written yet
             if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
+        if before is not None:
+            log = log.where(F.col(BATCH) < before)
+        newest = log.groupBy(BUCKET).agg(F.max(BATCH).alias(BATCH))
+        return log.join(F.broadcast(newest), [BUCKET, BATCH], "left_semi").drop(BATCH)
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """The table as the batches before the given one left it, or None."""
+        rows = self._newest(int(batch_id))
+        return None if rows is None else rows.drop(BUCKET)
 
     def current(self) -> DataFrame:
-        """Per key the row of the newest batch."""
-        log = self._log()
-        if log is None:
+        """One row per key."""
+        rows = self._newest()
+        if rows is None:
             raise ValueError(f"nothing written to {self.path} yet")
-        cols = [c for c in log.columns if c != BATCH]
-        payload = [c for c in cols if c not in self.keys]
-        newest = F.max(F.struct(F.col(BATCH), *[F.col(c) for c in payload])).alias("_n")
-        return log.groupBy(*self.keys).agg(newest).select(
-            *self.keys, *[F.col(f"_n.{c}").alias(c) for c in payload]
-        ).select(*cols)
+        return rows.drop(BUCKET)
