@@ -179,12 +179,16 @@ def run_snapshot_analytics(
     out_dir: str | None = None,
     run_time: dt.datetime | None = None,
 ) -> DataFrame:
-    """The analytics run over the published snapshot; returns the KPI row."""
+    """The analytics run over the published snapshot; returns the KPI row.
+
+    By default the outputs are a new version for these tables; the newest one counts.
+    """
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    out_dir = out_dir or new_run_dir(spark, "analytics")
+    out_dir = out_dir or new_version(spark, "analytics", base_dir)
     published = f"{out_dir}/published"
     build_fact_snapshot(spark, base_dir, published)
-    snap, _ = read_snapshot_export(spark, f"{published}/fact_snapshot_csv")
+    snap, dropped = read_snapshot_export(spark, f"{published}/fact_snapshot_csv")
+    write_csv_export(dropped, f"{out_dir}/reports/dropped_rows")
     snap = materialize(snap, "snapshot-loaded")
 
     kpi = reports.kpi_summary(snap, run_time)
