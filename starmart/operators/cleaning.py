@@ -101,22 +101,3 @@ def combine_sources(*parts: DataFrame | None) -> DataFrame:
     for p in present[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
     return out.dropDuplicates()
-
-
-def merge_latest(df: DataFrame, key: str, order: Column, order_name: str) -> DataFrame:
-    """Merge overlapping records into one row per key, column by column.
-
-    For each other column the value comes from the row with the greatest
-    ``order`` among the key's rows where that column is present (NULL order
-    oldest); equal orders go to the larger value.  ``order_name`` is output as the
-    greatest order value.
-    """
-    aggs = [F.max(order).alias(order_name)]
-    for c in df.columns:
-        if c in (key, order_name):
-            continue
-        ranked = F.when(
-            F.col(c).isNotNull(), F.struct(order.isNotNull(), order, F.col(c).alias("v"))
-        )
-        aggs.append(F.max(ranked).getField("v").alias(c))
-    return df.groupBy(key).agg(*aggs).select(df.columns)
