@@ -1,7 +1,8 @@
 """The main text of web pages, as the maximum-scoring stretch of words and tags.
 
 A page is read as one sequence.  Words score by the elements they stand in, positive in
-content and negative in menus, adverts and the like; every tag costs a little.  A single
+content and negative in menus, adverts and the like; every tag costs a little.  Elements
+around the main text are wrappers, whatever their names say, and don't count against it.  A
 linear scan finds the contiguous stretch with the largest sum.  All weights are log-odds
 learned from pages whose main text is marked.
 """
@@ -32,6 +33,12 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
 #: Elements whose missing end tag the next block closes.
 _CLOSED_BY_BLOCK = frozenset(["p", *_INLINE])
+#: Names that say nothing about the text inside.
+_NEUTRAL = frozenset(("html", "body", "div", "a", "ul", "li", "h"))
+#: Elements that never wrap the main text.
+_NEVER_AROUND = frozenset(("nav", "aside", "header", "footer"))
+#: A wrapper is looked into if it has so many times the content words that stand outside it.
+_WRAPPED = 20
 
 
 @dataclass(frozen=True)
@@ -42,34 +49,43 @@ class ContentWeights:
     tags: dict[str, float]
 
 
-def _tokens(page: str) -> Iterator[tuple[str, frozenset, str]]:
-    """(tag, names of the open elements, text); text has an empty tag and a tag no text."""
-    stack: list[tuple[str, frozenset]] = []
-    names: frozenset = frozenset()
+@dataclass(eq=False, slots=True)
+class _Element:
+    """An open element with its own names and those of all elements around it too."""
+
+    tag: str
+    own: frozenset
+    names: frozenset
+    parent: _Element | None
+
+
+def _tokens(page: str) -> Iterator[tuple[str, _Element, str]]:
+    """(tag, innermost open element, text); text has an empty tag and a tag no text."""
+    root = _Element("", frozenset(), frozenset(), None)
+    stack = [root]
     for match in _TOKEN.finditer(page):
         _, closing, tag, attributes, text = match.groups()
         if text:
-            yield "", names, text
+            yield "", stack[-1], text
         elif tag:
             tag = tag.lower()
             if closing:
-                if any(t == tag for t, _ in stack):
-                    while stack.pop()[0] != tag:
+                if any(e.tag == tag for e in stack):
+                    while stack.pop().tag != tag:
                         pass
-                    names = stack[-1][1] if stack else frozenset()
             elif tag not in _VOID and not attributes.endswith("/"):
                 if tag not in _INLINE:
-                    while stack and stack[-1][0] in _CLOSED_BY_BLOCK:
+                    while stack[-1].tag in _CLOSED_BY_BLOCK:
                         stack.pop()
-                    names = stack[-1][1] if stack else frozenset()
                 own = {tag}
-                if "=" in attributes:
+                if "=" in attributes and tag not in ("html", "body"):
                     own |= {p.lower() for groups in _NAMES.findall(attributes) for p in _PART.findall("".join(groups))}
                     if "data-main" in attributes:
                         own.add("data-main")
-                names = names | own
-                stack.append((tag, names))
-            yield tag, names, ""
+                if tag == "header" and "article" in stack[-1].names:  # holds the headline
+                    own.discard("header")
+                stack.append(_Element(tag, frozenset(own), stack[-1].names | own, stack[-1]))
+            yield tag, stack[-1], ""
 
 
 def learn_weights(pages: Iterable[str]) -> ContentWeights:
@@ -77,7 +93,8 @@ def learn_weights(pages: Iterable[str]) -> ContentWeights:
     main, other = Counter(), Counter()
     tag_main, tag_other = Counter(), Counter()
     for page in pages:
-        for tag, names, text in _tokens(page):
+        for tag, element, text in _tokens(page):
+            names = element.names
             inside = "data-main" in names and "comment" not in names
             if tag:
                 (tag_main if inside else tag_other)[tag] += 1
@@ -90,11 +107,60 @@ def learn_weights(pages: Iterable[str]) -> ContentWeights:
     return ContentWeights(weights, costs)
 
 
-def _word_weight(names: frozenset, weights: ContentWeights) -> float:
-    """Boilerplate anywhere around a word decides; otherwise the strongest sign of content does."""
-    known = [weights.names[n] for n in names if n in weights.names and n not in ("html", "body", "div", "a", "ul", "li", "h")]
-    lowest = min(known, default=0.0)
-    return lowest / 50 if lowest < -1.0 else max(0.1, min(1.0, max(known, default=0.0)))
+@dataclass(eq=False, slots=True)
+class _Surroundings:
+    """What the names around a word say, the nearest first."""
+
+    boilerplate: _Element | None  #: innermost element with a boilerplate name
+    depth: int  #: number of such elements
+    content: bool  #: whether a content name is as near as that or nearer
+    closed: bool  #: whether an element that never wraps the main text is around
+
+
+def _surroundings(tokens: list[tuple[str, _Element, str]], weights: ContentWeights) -> dict[_Element, _Surroundings]:
+    """The surroundings of words directly in each element of a page."""
+    found: dict[_Element | None, _Surroundings] = {None: _Surroundings(None, 0, False, False)}
+    for _, element, _ in tokens:
+        if element in found:
+            continue
+        outer = found.get(element.parent) or found[None]
+        known = {n: weights.names[n] for n in element.own - _NEUTRAL if n in weights.names}
+        landmark = element.tag in ("article", "main") or "main" in element.own
+        closed = outer.closed or element.tag in _NEVER_AROUND and element.tag in element.own
+        if min(known.values(), default=0.0) < -1.0:
+            found[element] = _Surroundings(element, outer.depth + 1, landmark, closed)
+        else:
+            named = landmark or any(w > 1.0 for n, w in known.items() if n != element.tag)
+            found[element] = _Surroundings(outer.boilerplate, outer.depth, outer.content or named, closed)
+    return found
+
+
+def _wrappers(tokens: list[tuple[str, _Element, str]], around: dict[_Element, _Surroundings]) -> set[_Element | None]:
+    """The elements around the main text that have boilerplate names, and None.
+
+    The main text is where content names are nearest to many words, inside as few elements
+    with boilerplate names as possible: comments have content names too, but further in.
+    """
+    words: Counter = Counter()
+    depths = {None: 0}
+    for tag, element, text in tokens:
+        at = around[element]
+        if not tag and at.content and not at.closed:
+            words[at.boilerplate] += len(text.split())
+            depths[at.boilerplate] = at.depth
+    enough = max(words.values(), default=0) / _WRAPPED
+    inner = min((e for e, n in words.items() if n >= enough), key=lambda e: (depths[e], -words[e]), default=None)
+    wrappers = {None}
+    while inner:
+        wrappers.add(inner)
+        inner = around[inner.parent].boilerplate if inner.parent in around else None
+    return wrappers
+
+
+def _word_weight(names: frozenset, boilerplate: bool, weights: ContentWeights) -> float:
+    """Boilerplate inside the wrappers decides; otherwise the strongest sign of content does."""
+    known = [weights.names[n] for n in names - _NEUTRAL if n in weights.names]
+    return min(known) / 50 if boilerplate else max(0.1, min(1.0, max(known, default=0.0)))
 
 
 def main_text(page: str | None, weights: ContentWeights) -> str:
@@ -102,15 +168,19 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     total = start_total = 0.0
     best, best_span, start = 0.0, (0, 0), 0
     pieces: list[tuple[str, bool]] = []
-    cache: dict[frozenset, float] = {}
-    for tag, names, text in _tokens(page or ""):
+    cache: dict[tuple[frozenset, bool], float] = {}
+    tokens = list(_tokens(page or ""))
+    around = _surroundings(tokens, weights)
+    wrappers = _wrappers(tokens, around)
+    for tag, element, text in tokens:
         if tag:
             total += weights.tags.get(tag, -0.02)
             pieces.append(("" if tag in _INLINE else " ", True))
         else:
-            weight = cache.get(names)
+            key = element.names, around[element].boilerplate not in wrappers
+            weight = cache.get(key)
             if weight is None:
-                weight = cache[names] = _word_weight(names, weights)
+                weight = cache[key] = _word_weight(*key, weights)
             total += weight * len(text.split())
             pieces.append((text, weight > 0))
         if total - start_total > best:

@@ -29,4 +29,10 @@ PAGES = [
     <nav class="pagination pager"><a href="/2">Next page</a></nav><noscript>Turn on scripts to see more</noscript></body></html>""",
     """<html><body><nav><a href="/">Start</a></nav><div class="ad">Cheap flights to all islands this week only</div><article data-main="1"><h1>Bread</h1><p>Mix flour and water.</p><p>Wait.</p></article>
     <aside>More recipes for you</aside><form><label>Search</label></form><footer>Made by bakers</footer></body></html>""",
+    """<html><body class="single-post right-sidebar"><div id="page" class="site"><header class="site-header"><div class="site-branding">Harbour news</div><nav class="menu"><a href="/">Home</a></nav></header>
+    <div class="site-content"><main class="site-main" data-main="1"><article class="post hentry"><header class="entry-header"><h1>The ferry runs again</h1></header><div class="entry-content"><p>After a winter in the dock the ferry takes cars to the island again.</p>
+    <p>It leaves every hour from six in the morning.</p></div></article></main><aside class="sidebar widget"><p>Tide table for today</p></aside></div><footer class="site-footer"><p>Write to the editors</p></footer></div></body></html>""",
+    """<html><body><form id="aspnetForm" method="post" action="/page"><div class="header">Town hall</div><div class="menu"><a href="/a">Offices</a></div>
+    <div data-main="1"><h1>New opening hours</h1><p>The office opens at eight from Monday to Thursday and closes at noon on Friday.</p><p>Bring your papers with you.</p></div>
+    <div class="footer">Postal address of the town</div></form></body></html>""",
 ]

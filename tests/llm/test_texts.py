@@ -103,6 +103,35 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text(None, weights) == main_text("", weights) == main_text("<div", weights) == ""
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ('<body><div id="page" class="site">', "</div>"),
+        ('<body class="single-post right-sidebar">', ""),
+        ('<body><form id="main_form" method="post">', "</form>"),
+        ('<body class="site"><form><div class="sidebar-layout"><div class="widgets banner">', "</div></div></form>"),
+    ],
+)
+@pytest.mark.parametrize("open_main, close_main", [("<article>", "</article>"), ('<main class="site-main has-sidebar">', "</main>"), ('<div class="content">', "</div>")])
+def test_main_text_inside_wrappers_with_boilerplate_names(start, end, open_main, close_main):
+    # A made-up page.
+    page = f"""{start}<header class="site-header"><h1>Our site</h1></header><nav><a>Home</a></nav>{open_main}<h1>Title</h1><p>One two three four.</p>
+    <div class="ad">Buy this now</div><p>Five six.</p>{close_main}<div id="sidebar"><p>Weather for the week</p></div>
+    <section class="comments"><article class="comment"><div class="content"><p>Nice read, thank you all</p></div></article></section><footer>End</footer>{end}"""
+    assert main_text(page, learn_weights(PAGES)) == "Title One two three four. Five six."
+
+
+def test_main_text_inside_a_form_without_other_names():
+    # A made-up page.
+    page = "<body><form><nav>Home</nav><h1>Title</h1><p>One two three.</p><footer>End</footer></form>"
+    assert main_text(page, learn_weights(PAGES)) == "Title One two three."
+
+
+def test_main_text_keeps_the_headline_in_the_header_of_an_article():
+    page = '<body><header>Our site</header><article><header class="entry-header"><h1>Title</h1></header><p>One two.</p></article>'
+    assert main_text(page, learn_weights(PAGES)) == "Title One two."
+
+
 def test_license_digest_ignores_layout_and_spelling():
     text = TEXTS["MIT"]
     changed = text.replace("License", "LICENCE", 1).replace("\n", "  \n").replace("MIT LICENCE", "MIT LICENCE\n\nCopyright (c) 2020 Someone")
