@@ -1,7 +1,7 @@
 """Find licence texts and licence notices by digest.
 
 A text is brought to a canonical form: lower case, without punctuation and copyright
-lines, with one spelling for equivalent words.  Its digest is then looked up among the
+statements, with one spelling for equivalent words.  Line breaks don't matter to it.  Its digest is then looked up among the
 digests of known texts by a hash join.  Whole documents and their single lines are
 looked up alike, so a document that is a licence and one that merely ends in a notice
 are both found.
@@ -19,7 +19,18 @@ from pyspark.sql import functions as F
 
 from starmart.llm.license_texts import NOTICES, TEXTS
 
-_COPYRIGHT = re.compile(r"^[^\w\n©]*(?:copyright\b|©|\(c\)|all rights reserved\b)[^\n]*", re.M)
+#: A sign, or the word with a sign, a year or a placeholder after it.
+_DATED = r"(?:\bcopyright\W+(?:(?:c\W+)?(?:(?:19|20)\d\d\b|yyyy\b|year\b)|c\b)|\bcopyright\s*©|©|\(c\)\W*(?=(?:19|20)\d\d\b|copyright\b))"
+#: The word, with a capital letter, before a holder; before other words it is part of the wording.
+_NAMED = r"\b(?-i:C)opyright\s+(?!(?:and|or|in|is|on|for|to|of|as|by|notices?|holders?|owners?|laws?|licen[sc]es?|statements?|interests?|rights?|protection|permission|disclaimer|act|office|treaty)\b)(?=\w)"
+#: Words with which the wording goes on after the names of the holders.
+_WORDING = (
+    r"(?:permission\W+(?:is|to)|redistributions?\W+(?:and|of|in)|everyone\W+is|all\W+rights\W+reserved|(?:dual\W+)?(?:licen[sc]ed|released|distributed|published|available)\W+under"
+    r"|this\W+(?:work|program|library|software|file|package|project|code|source|document|material|product|is|licen[sc]e)|the\W+(?:software|work|program)\W+is|you\W+(?:may|can)|use\W+of\W+this|spdx|preamble"
+    r"|copyright\W+(?:c\W+)?(?:19|20)\d\d)\b"
+)
+#: Copyright statements up to the wording or the end of the text, else to the end of their line.
+_COPYRIGHT = re.compile(rf"(?:{_DATED}|{_NAMED})(?:(?:\W*+\w++){{0,30}}?(?=\W+{_WORDING}|\W*\Z)|[^\n]*)|\ball\s+rights\s+reserved\b", re.I)
 _WORD = re.compile(r"\w+")
 #: Words that licence texts use for one another.
 EQUIVALENT = {
@@ -33,7 +44,10 @@ EQUIVALENT = {
 
 def canonical(text: str) -> str:
     """The canonical form: words by single spaces."""
-    words = _WORD.findall(_COPYRIGHT.sub("", text.lower()))
+    lower = text.lower()
+    if "copyright" in lower or "©" in lower or "(c)" in lower or "reserved" in lower:
+        lower = _COPYRIGHT.sub(" ", text).lower()
+    words = _WORD.findall(lower)
     return " ".join(w for w in (EQUIVALENT.get(w, w) for w in words) if w)
 
 

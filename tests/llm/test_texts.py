@@ -2,6 +2,7 @@
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -10,7 +11,7 @@ from tokenizers import Tokenizer
 from starmart.llm.bpe import BytePairEncoder
 from starmart.llm.html_content import learn_weights, main_text
 from starmart.llm.labelled_pages import PAGES
-from starmart.llm.license_scan import digest
+from starmart.llm.license_scan import canonical, digest
 from starmart.llm.license_texts import TEXTS
 from starmart.llm.line_dedup import pack_bitmap, unpack_bitmap
 from starmart.llm.packing import ChunkEncoder, best_fit, crossover, fitness
@@ -139,6 +140,28 @@ def test_license_digest_ignores_layout_and_spelling():
     assert digest("") is None and digest("...") is None
 
 
+@pytest.mark.parametrize("name", TEXTS)
+def test_license_digest_ignores_line_breaks(name):
+    text = TEXTS[name]
+    words = text.split()
+    assert digest(" ".join(words)) == digest(text)
+    for width in (20, 60, 100):
+        assert digest(textwrap.fill(" ".join(words), width)) == digest(text)
+    assert digest("\n".join(words)) == digest(text)
+
+
+@pytest.mark.parametrize(
+    "statement", ["Copyright (c) 2020 Name", "© 2019-2021 Jane Doe, Inc.", "Copyright 2020 One. Copyright 2021 Two. All rights reserved.", "(c) 2020 Name", "Copyright The Project Authors", "Copyright (C) Name and\nothers"]
+)
+def test_license_digest_leaves_out_copyright_statements_only(statement):
+    text = TEXTS["MIT (text without title)"]
+    assert digest(f"MIT License {statement} {text}") == digest(f"MIT License\n\n{statement}\n\n{text}") == digest(TEXTS["MIT"])
+    for break_ in (" ", "\n", "\n\n"):
+        assert digest(statement + break_ + text) == digest(" ".join(f"{statement} {text}".split())) == digest(text)
+    assert digest(statement) is None
+    assert "copyright notice and this permission notice" in canonical(TEXTS["ISC"])
+
+
 def test_packing_parts():
     rng = np.random.default_rng(6)
     lengths = rng.integers(1, 101, 400)
