@@ -6,7 +6,7 @@ import os
 import numpy as np
 import pytest
 
-from starmart.llm import license_scan, line_dedup, packing, permutation_index, reply_trees, simhash, toxicity
+from starmart.llm import license_scan, license_texts, line_dedup, packing, permutation_index, reply_trees, simhash, toxicity
 from starmart.llm.components import connected_components
 from starmart.llm.html_content import main_text_column
 
@@ -135,6 +135,27 @@ def test_license_notices(spark):
     assert found == {1: (None, ["MIT"]), 2: ("ISC", ["ISC"]), 3: (None, []), 4: (None, [])}
 
 
+def test_common_licenses_in_their_usual_wordings(spark):
+    texts = license_texts.packaged_texts()
+    whole = {name: "Copyright (c) 2021 A Holder\n\n" + text for name, text in texts.items()}
+    whole["BSD-3-Clause"] = whole["BSD-3-Clause"].replace("the copyright holder", "Some Company, Inc.")
+    lines = {
+        'Licensed under the Apache License, Version 2.0 (the "License");': "Apache-2.0",
+        "// SPDX-License-Identifier: BSD-2-Clause": "BSD-2-Clause",
+        "/* SPDX-License-Identifier: MPL-2.0 */": "MPL-2.0",
+        "# SPDX-License-Identifier: GPL-3.0-or-later": "GPL-3.0-or-later",
+        "SPDX-License-Identifier: GPL-2.0+": "GPL-2.0-or-later",
+        "Copyright 2020 A Holder. Licensed under the MIT License.": "MIT",
+        """# This program is free software: you can redistribute it and/or modify it under the terms of the GNU General
+# Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option)
+# any later version.""": "GPL-3.0-or-later",
+    }
+    rows = [*enumerate(whole.values()), *enumerate((f"Some text\n\n{line}\n\nmore text" for line in lines), 100)]
+    found = {r.doc_id: (r.text_license, r.notices) for r in license_scan.scan_licenses(table(spark, rows), license_scan.known_licenses(spark)).collect()}
+    assert [found[i][0] for i in range(len(whole))] == list(whole)
+    assert [found[i] for i in range(100, 100 + len(lines))] == [(None, [name]) for name in lines.values()]
+
+
 def test_page_text_column(spark):
     pages = spark.createDataFrame([("<article><p>Hi there</p></article>",), (None,)], "html string")
     assert [r.t for r in pages.select(main_text_column(pages["html"]).alias("t")).collect()] == ["Hi there", ""]

@@ -12,7 +12,7 @@ from starmart.llm.bpe import BytePairEncoder
 from starmart.llm.html_content import learn_weights, main_text
 from starmart.llm.labelled_pages import PAGES
 from starmart.llm.license_scan import canonical, digest
-from starmart.llm.license_texts import TEXTS
+from starmart.llm.license_texts import TEXTS, notices, packaged_texts, variants
 from starmart.llm.line_dedup import pack_bitmap, unpack_bitmap
 from starmart.llm.packing import ChunkEncoder, best_fit, crossover, fitness
 from starmart.llm.phrase_fingerprints import fingerprints, likeness
@@ -140,13 +140,13 @@ def test_license_digest_ignores_layout_and_spelling():
     assert digest("") is None and digest("...") is None
 
 
-@pytest.mark.parametrize("name", TEXTS)
+@pytest.mark.parametrize("name", TEXTS | packaged_texts())
 def test_license_digest_ignores_line_breaks(name):
-    text = TEXTS[name]
+    text = (TEXTS | packaged_texts())[name]
     words = text.split()
     assert digest(" ".join(words)) == digest(text)
     for width in (20, 60, 100):
-        assert digest(textwrap.fill(" ".join(words), width)) == digest(text)
+        assert digest(textwrap.fill(" ".join(words), width, break_long_words=False, break_on_hyphens=False)) == digest(text)
     assert digest("\n".join(words)) == digest(text)
 
 
@@ -154,7 +154,7 @@ def test_license_digest_ignores_line_breaks(name):
     "statement", ["Copyright (c) 2020 Name", "© 2019-2021 Jane Doe, Inc.", "Copyright 2020 One. Copyright 2021 Two. All rights reserved.", "(c) 2020 Name", "Copyright The Project Authors", "Copyright (C) Name and\nothers"]
 )
 def test_license_digest_leaves_out_copyright_statements_only(statement):
-    text = TEXTS["MIT (text without title)"]
+    text = TEXTS["MIT"].removeprefix("MIT License\n\n")
     assert digest(f"MIT License {statement} {text}") == digest(f"MIT License\n\n{statement}\n\n{text}") == digest(TEXTS["MIT"])
     for break_ in (" ", "\n", "\n\n"):
         assert digest(statement + break_ + text) == digest(" ".join(f"{statement} {text}".split())) == digest(text)
@@ -162,6 +162,13 @@ def test_license_digest_leaves_out_copyright_statements_only(statement):
     assert "copyright notice and this permission notice" in canonical(TEXTS["ISC"])
 
 
+def test_each_known_license_has_its_own_digests():
+    owners = {}
+    for name, text in [*((n, v) for n, t in (TEXTS | packaged_texts()).items() for v in variants(n, t)), *notices()]:
+        owners.setdefault(digest(text), set()).add(name)
+    assert None not in owners and [o for o in owners.values() if len(o) > 1] == []
+
+
 def test_packing_parts():
     rng = np.random.default_rng(6)
     lengths = rng.integers(1, 101, 400)
