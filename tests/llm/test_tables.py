@@ -114,6 +114,22 @@ def test_neighbours_match_brute_force(spark):
     assert got.keys() == set(range(0, 300, 20))
 
 
+def test_neighbours_are_found_among_the_share_of_each_block(spark):
+    # Built vectors without clusters; with the default share most of them are never compared exactly.
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(4000, 64))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {}
+    for r in permutation_index.nearest_neighbours(rows, "vec_id % 20 = 0", k=20).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for q in range(0, 4000, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(got[q] & set(np.argsort(-scores)[:20].tolist()))
+    assert hits / (200 * 20) >= 0.9
+
+
 def test_reply_trees_keep_the_best_branch(spark):
     # A made-up tree: 1 has the replies 2 and 3, and 4 answers 3. Tree 8 is a cycle.
     rows = [
