@@ -102,6 +102,23 @@ def score_text(text: str | None, words: _WordWeights, model: ToxicityModel) -> f
     return surprise / (1.0 + surprise)
 
 
+def toxic_passages(text: str | None, words: _WordWeights, model: ToxicityModel, least: float = 0.5) -> list[tuple[int, int, float]]:
+    """(start, end, score) of each segment that by itself scores ``least`` or more in the whole text."""
+    text = text or ""
+    lower = text.lower()
+    spans = [m.span() for m in WORD.finditer(lower)]
+    chance = model.balance * model.scale * max(len(spans), 1)
+    found = []
+    for first, end, s in maximal_segments(words[lower[a:b]] for a, b in spans):
+        surprise = math.exp(min(model.decay * s, 500.0)) / chance
+        if surprise / (1.0 + surprise) >= least:
+            found.append((spans[first][0], spans[end - 1][1], surprise / (1.0 + surprise)))
+    if found and len(lower) != len(text):  # a few letters become two in lower case
+        places = [i for i, letter in enumerate(text) for _ in letter.lower()]
+        found = [(places[a], places[b - 1] + 1, score) for a, b, score in found]
+    return found
+
+
 def _count_stems(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per input batch: in how many toxic and clean documents each word beginning occurs."""
     for batch in batches:
@@ -238,3 +255,21 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
             yield pa.array([score_text(t.as_py(), words, model) for t in batch], pa.float64())
 
     return score(text)
+
+
+def toxicity_passages(text: Column, model: ToxicityModel, least: float = 0.5) -> Column:
+    """The toxic passages of each text, in order, so that they can be cut out or shown.
+
+    Each has ``start`` and ``end``, counted in characters from 0 with the end left out, and
+    its ``score`` from 0 to 1 in view of the length of the whole text.
+    """
+
+    @F.arrow_udf("array<struct<start: int, end: int, score: double>>")
+    def passages(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = _WordWeights(model.weights)
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())]))
+        for batch in texts:
+            found = (toxic_passages(t.as_py(), words, model, least) for t in batch)
+            yield pa.array([[{"start": a, "end": b, "score": s} for a, b, s in rows] for rows in found], kind)
+
+    return passages(text)

@@ -97,6 +97,16 @@ def test_toxicity_learns_planted_words(spark):
     assert docs.select(toxicity.toxicity_score(docs["text"], blank).alias("s")).where("s >= 0.5").count() == 0
 
 
+def test_toxic_passages_have_their_place_in_the_text(spark):
+    # Made-up words; only "grumblo" and "snarfle" are toxic.
+    model = toxicity.ToxicityModel({"grumbl": 4.0, "snarfl": 4.0, "plain$": -1.0}, scale=0.01)
+    texts = [(1, "\u0130 " + "plain " * 50 + "Grumblo, SNARFLE! " + "plain " * 50 + "grumblo snarfle"), (2, "plain " * 9), (3, None), (4, "")]
+    docs = table(spark, texts)
+    found = {r.doc_id: r.p for r in docs.select("doc_id", toxicity.toxicity_passages(docs["text"], model).alias("p")).collect()}
+    assert [texts[0][1][p.start : p.end] for p in found[1]] == ["Grumblo, SNARFLE", "grumblo snarfle"]
+    assert all(0.5 <= p.score <= 1 for p in found[1]) and found[2] == found[3] == found[4] == []
+
+
 def test_neighbours_match_brute_force(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(300, 8)) * rng.uniform(0.5, 2, (300, 1))
