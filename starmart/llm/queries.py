@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bpe, html_content, license_scan, line_dedup, packing, permutation_index, simhash, toxicity
+from starmart.llm import bpe, hard_negatives, html_content, lattice_dedup, license_scan, line_dedup, packing, permutation_index, simhash, toxicity
 
 
 def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -74,3 +74,19 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 20 nearest rows by inner product for every twentieth embedding."""
     return permutation_index.nearest_neighbours(table(spark, sf_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def near_duplicate_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Embeddings of the same label with a cosine of 0.93 or more, linked and grouped."""
+    return lattice_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings"), cosine=0.93)
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Five hard negatives for each of the five nearest rows of the same label, for every hundredth embedding.
+
+    One label in seven is moved on by one, so that some nearest rows are mislabelled.  Vectors
+    are compared as whole numbers, 256 to the unit.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = table(spark, sf_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(rows, "vec_id % 100 = 0", scale=256, k_positives=5, k_negatives=5, least_share=0.8)
