@@ -16,6 +16,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -33,55 +34,115 @@ SHARD_PIECES = 8192
 _STATE = "shard long, island int, lengths binary, solutions array<binary>, fitness double"
 
 
-class ChunkEncoder(dict):
-    """Token ids, as little-endian unsigned 32-bit bytes, of chunks without spaces or line feeds.
+class WordEncoder:
+    """Token ids, as little-endian unsigned 32-bit bytes, of a tokenizer that lower-cases and drops white space.
 
-    For tokenizers that lower-case, drop white space and never join words across it, the
-    ids of a text are those of its chunks in a row.  New ASCII chunks take a short way: a
-    byte-pair encoder with the same merges, in which the byte 255, which no text holds,
-    stands for the end of a word.  The tokenizer itself encodes all others.  A full
-    memory starts afresh.
+    Such a tokenizer never joins words across white space.  Stretches in common scripts take
+    a short way: a byte-pair encoder with the same merges, in which a zero byte stands for
+    the end of a word.  The tokenizer itself encodes the words that hold anything else.
     """
 
-    #: How the tokenizer splits lower-case ASCII.
-    WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+", re.A)
-    END = b"\xff"
-
-    def __init__(self, definition: str, size: int = 400_000):
-        super().__init__()
+    END = "\0"
+    #: Characters that need no normal form and whose lower case doesn't depend on their neighbours:
+    #: ASCII, Latin, Cyrillic, kana, Han and common signs.
+    COMMON = r"\t\n\r -~\xa1-\xa9\xab-\xb1\xb4\xb6-\xb8\xbb\xbf-\u012f\u0131-\u024f\u0400-\u0481\u048a-\u052f\u2010-\u2027\u2030-\u2055\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5"
+    #: Any other character, or the start of what could be a special token.
+    OTHER = re.compile(rf"[^{COMMON}]|<\|").search
+    #: What it drops, and the kinds of characters it keeps apart.  Each digit is a word.
+    SPACE, LETTER, DIGIT, SIGN = range(4)
+    #: Stands between texts that are encoded together.
+    BETWEEN = "\x01"
+    #: Characters that are encoded together at most, unless a single word is longer.
+    STRETCH = 1 << 20
+
+    def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.size = size
         model = json.loads(definition)["model"]
-        suffix = model["end_of_word_suffix"]
+        suffix, end = model["end_of_word_suffix"], self.END.encode()
         value = {letter: bytes([b]) for b, letter in enumerate(byte_letters())}
-        raw = lambda token: b"".join(value[c] for c in token.removesuffix(suffix)) + (self.END if token.endswith(suffix) else b"")
-        order = [bytes([b]) for b in range(256)] + [bytes([b]) + self.END for b in range(256)] + [raw(a + b) for a, b in model["merges"]]
+        raw = lambda token: b"".join(value[c] for c in token.removesuffix(suffix)) + (end if token.endswith(suffix) else b"")
+        order = [bytes([b]) for b in range(256)] + [bytes([b]) + end for b in range(256)] + [raw(a + b) for a, b in model["merges"]]
         ranks = {token: rank for rank, token in enumerate(dict.fromkeys(order))}
-        self.pairs = tiktoken.Encoding("words", pat_str=r"\S+", mergeable_ranks=ranks, special_tokens={})
-        numbers = {ranks[raw(token)]: number for token, number in model["vocab"].items()}
-        self.ids = [numbers.get(rank, 0).to_bytes(4, "little") for rank in range(len(ranks))]
-
-    def __missing__(self, chunk: str) -> bytes:
-        if chunk.isascii() and "<|" not in chunk:
-            piece = self.pairs._core_bpe.encode_single_piece
-            ids = b"".join([self.ids[i] for word in self.WORDS.findall(chunk.lower()) for i in piece(word.encode() + self.END)])
-        else:
-            ids = np.array(self.tokenizer.encode_batch_fast([chunk], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
-        if len(self) >= self.size:
-            self.clear()
-        self[chunk] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.pairs = tiktoken.Encoding("words", pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        self.ids = np.zeros(len(ranks), dtype="<u4")
+        for token, number in model["vocab"].items():
+            if raw(token) in ranks:
+                self.ids[ranks[raw(token)]] = number
+        self.between = ranks[self.BETWEEN.encode() + end]
+        kind = lambda c: self.SPACE if c.isspace() else self.LETTER if c.isalpha() else self.DIGIT if c.isdigit() else self.SIGN
+        self.kinds = np.array([kind(chr(c)) for c in range(0x9FA6)], dtype=np.uint8)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text."""
+        parts: list[list[bytes]] = [[] for _ in texts]
+        waiting: list[tuple[int, int, str]] = []
+        size = 0
+        for i, text in enumerate(texts):
+            for other, stretch in self._stretches(text):
+                place, size = len(parts[i]), size + len(stretch)
+                parts[i].append(self._any(stretch) if other else b"")
+                if not other:
+                    waiting.append((i, place, stretch))
+                if size > self.STRETCH:
+                    self._fill(parts, waiting)
+                    waiting, size = [], 0
+        self._fill(parts, waiting)
+        return [b"".join(p) for p in parts]
+
+    def _stretches(self, text: str) -> Iterator[tuple[bool, str]]:
+        """Cut a text at white space into stretches of common and of other words."""
+        start = 0
+        while start < len(text):
+            end = start + self.STRETCH
+            end = len(text) if end >= len(text) else text.find(" ", end) + 1 or len(text)
+            part, start = text[start:end], end
+            if not self.OTHER(part):
+                yield False, part
+                continue
+            words = part.replace("\n", " ").split(" ")
+            for other, run in groupby(words, key=lambda word: self.OTHER(word) is not None):
+                yield other, " ".join(run)
+
+    def _fill(self, parts: list[list[bytes]], waiting: list[tuple[int, int, str]]) -> None:
+        if waiting:
+            for (i, place, _), ids in zip(waiting, self._common([text for _, _, text in waiting])):
+                parts[i][place] = ids
+
+    def _common(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts of common characters, split into words all at once."""
+        text = f"\n{self.BETWEEN}\n".join(texts) + f"\n{self.BETWEEN}\n\n"
+        letters = np.frombuffer(text.lower().encode("utf-32-le"), dtype="<u4")
+        kinds = self.kinds[letters]
+        ends = np.append(kinds[1:] != kinds[:-1], True) | (kinds == self.DIGIT)
+        # An apostrophe that starts a run of signs takes the letters of 's, 't, 'm, 'd, 're, 've and 'll along.
+        marks = np.flatnonzero(letters[:-2] == ord("'"))
+        marks = marks[(marks == 0) | (kinds[marks - 1] != self.SIGN)]
+        one, two = letters[marks + 1], letters[marks + 2]
+        short = np.isin(one, [ord(c) for c in "stmd"])
+        long = ((two == ord("e")) & ((one == ord("r")) | (one == ord("v")))) | ((one == ord("l")) & (two == ord("l")))
+        ends[marks[short | long]] = False
+        ends[marks[short] + 1] = True
+        ends[marks[long] + 2] = True
+
+        kept = kinds != self.SPACE
+        ends, letters = ends[kept], letters[kept]
+        spaced = np.zeros(len(letters) + np.count_nonzero(ends), dtype="<u4")
+        spaced[np.arange(len(letters)) + np.cumsum(ends) - ends] = letters
+        found = np.array(self.pairs.encode_ordinary(spaced.tobytes().decode("utf-32-le")), dtype=np.int64)
+        cuts = np.flatnonzero(found == self.between)
+        ids = self.ids[found]
+        return [ids[i:j].tobytes() for i, j in zip(np.append(0, cuts[:-1] + 1).tolist(), cuts.tolist())]
+
+    def _any(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> ChunkEncoder:
+def _encoder(definition: str) -> WordEncoder:
     """The encoder of this Python worker, kept between tasks."""
-    return ChunkEncoder(definition)
+    return WordEncoder(definition)
 
 
 def _cut(definition: str, capacity: int, end_id: int):
@@ -89,9 +150,10 @@ def _cut(definition: str, capacity: int, end_id: int):
         encoder = _encoder(definition)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py() or "")
-                ids += np.array([end_id], dtype="<u4").tobytes()
+            end = np.array([end_id], dtype="<u4").tobytes()
+            texts = (ids for i in range(0, len(batch), 256) for ids in encoder.encode([t or "" for t in batch.column(1)[i : i + 256].to_pylist()]))
+            for doc, ids in zip(batch.column(0).to_pylist(), texts):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
                     rows.append((doc, piece, start // 4, len(part) // 4, zlib.crc32(part)))

@@ -14,7 +14,7 @@ from starmart.llm.labelled_pages import PAGES
 from starmart.llm.license_scan import canonical, digest
 from starmart.llm.license_texts import TEXTS, notices, packaged_texts, variants
 from starmart.llm.line_dedup import pack_bitmap, unpack_bitmap
-from starmart.llm.packing import ChunkEncoder, best_fit, crossover, fitness
+from starmart.llm.packing import WordEncoder, best_fit, crossover, fitness
 from starmart.llm.phrase_fingerprints import fingerprints, likeness
 from starmart.llm.simhash import covering_masks, simhash
 from starmart.llm.toxicity import maximal_segments
@@ -39,12 +39,14 @@ def test_byte_pairs_match_the_tokenizer():
         assert ours.decode(ids) == text
 
 
-def test_chunks_match_the_tokenizer():
+def test_words_match_the_tokenizer(monkeypatch):
     spec = definition("word_bpe_49k.json")
-    texts = [*random_texts("aabB  \n\t'sS.,!<|>\xa0éΣİ漢😀12_-", 1500, 2), "x<|endoftext|>.", "it's,'s", ""]
-    ours, theirs = ChunkEncoder(spec, size=50), Tokenizer.from_str(spec)
-    for text, found in zip(texts, theirs.encode_batch(texts, add_special_tokens=False)):
-        assert np.frombuffer(ours.encode(text), "<u4").tolist() == found.ids
+    texts = [*random_texts("aabB  \n\t'sStrevlldm.,!<|>\xa0éΣİ漢ж😀12_-\x01\0", 3000, 2), "x<|endoftext|>.", "it's,'s 'll''re", ""]
+    theirs = Tokenizer.from_str(spec).encode_batch(texts, add_special_tokens=False)
+    for stretch in (1 << 20, 7):
+        monkeypatch.setattr(WordEncoder, "STRETCH", stretch)
+        for ids, found in zip(WordEncoder(spec).encode(texts), theirs, strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == found.ids
 
 
 @pytest.mark.parametrize("distance", [1, 4])
