@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from starmart.session import discard, materialize
 
 BLOCK_VECTORS = 8192
-QUERY_BATCH = 256
+#: Queries that visit a block together; each batch takes one copy of every block along.
+QUERY_BATCH = 4096
 
 
 def _order(vectors: np.ndarray, pivots: np.ndarray, scale: float) -> np.ndarray:
@@ -43,21 +44,26 @@ def lift_pivots(sample: np.ndarray, scale: float) -> np.ndarray:
 class InvertedFiles:
     """One block of the index: each pivot's file has the place the pivot takes with each vector."""
 
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray, scale: float):
-        self.vectors = vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, pivots: np.ndarray, scale: float):
+        self.ids, self.vectors = ids, vectors
         order = _order(vectors, pivots, scale)
         self.places = np.empty((len(pivots), len(vectors)), dtype=np.uint8)
         np.put_along_axis(self.places, order.T, np.arange(len(pivots), dtype=np.uint8)[:, None], axis=0)
 
     def search(self, query: np.ndarray, nearest: np.ndarray, candidates: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of the best ``k`` among the ``candidates`` of smallest footrule distance."""
+        """Rows and inner products of the best ``k`` among the ``candidates`` of smallest footrule distance.
+
+        Rows as distant as the last candidate are candidates too; equal scores go by smaller id.
+        """
         own = np.arange(len(nearest), dtype=np.uint8)[:, None]
         places = self.places[nearest]
         footrule = (np.maximum(places, own) - np.minimum(places, own)).sum(axis=0, dtype=np.uint16)
-        rows = np.argpartition(footrule, candidates - 1)[:candidates] if candidates < len(footrule) else np.arange(len(footrule))
+        furthest = np.partition(footrule, candidates - 1)[candidates - 1] if candidates < len(footrule) else footrule.max()
+        rows = np.flatnonzero(footrule <= furthest)
         scores = self.vectors[rows] @ query
         if k < len(rows):
-            best = np.argpartition(-scores, k - 1)[:k]
+            best = np.flatnonzero(scores >= -np.partition(-scores, k - 1)[k - 1])
+            best = best[np.lexsort((self.ids[rows[best]], -scores[best]))[:k]]
             rows, scores = rows[best], scores[best]
         return rows, scores
 
@@ -71,7 +77,7 @@ def _search_blocks(pivots: np.ndarray, scale: float, probes: int, share: float,
                 width = pivots.shape[1] - 1
                 asked = queries.values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
                 stored = vectors.values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
-                files = InvertedFiles(stored, pivots, scale)
+                files = InvertedFiles(ids.values.to_numpy(), stored, pivots, scale)
                 candidates = max(4 * k, int(np.ceil(share * len(stored))))
                 # A query has no length that matters: it is seen from the sphere's equator.
                 nearest = np.argsort(-(asked @ pivots[:, :-1].T), axis=1, kind="stable")[:, :probes]

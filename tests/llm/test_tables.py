@@ -124,6 +124,14 @@ def test_neighbours_match_brute_force(spark):
     assert got.keys() == set(range(0, 300, 20))
 
 
+def test_equal_scores_of_different_vectors_go_by_id(spark):
+    # The query looks along the first axis only, where all others are alike.
+    rows = [(i, [1.0] + [float(j == i % 50) * (1 + i // 50) for j in range(50)]) for i in range(1, 200)] + [(0, [1.0] + [0.0] * 50)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(5)
+    found = permutation_index.nearest_neighbours(table, "vec_id = 0", k=20, share=1.0)
+    assert [r.vec_id for r in found.orderBy("rank").collect()] == list(range(1, 21))
+
+
 def test_neighbours_are_found_among_the_share_of_each_block(spark):
     # Built vectors without clusters; with the default share most of them are never compared exactly.
     rng = np.random.default_rng(3)
