@@ -32,6 +32,8 @@ def range_bucket(df: DataFrame, value: Column, cuts: Sequence[float], out: str)
     Missing values get one more than the largest number.
     """
     splits = [float("-inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    if len(splits) == 2:
+        return df.withColumn(out, value.isNull().cast("long"))
     search = Bucketizer(splits=splits, inputCol="_cut_value", outputCol=out, handleInvalid="keep")
     return search.transform(df.withColumn("_cut_value", value.cast("double"))).withColumn(out, F.col(out).cast("long")).drop("_cut_value")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parsing import parse_us_date
 from starmart.operators.cleaning import current_rows
 from starmart.plans.jobs import load_star, _snapshot_with_type
-from starmart.session import new_run_dir
+from starmart.session import kept_dir
 from starmart.sources.schemas import TABLES
 from starmart.sources.tables import read_table, read_tables
 from starmart.streaming.upsert import KeyedTable
@@ -162,20 +162,17 @@ class CurrentListings:
     greater of two dated values, so batches may overlap, repeat or arrive late.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["property_id"])
+    def __init__(self, spark: SparkSession, path: str, part_rows: int = 1_000_000):
+        self.table = KeyedTable(spark, path, ["property_id"], part_rows)
 
-    def merge(self, records: DataFrame, batch_id: int) -> None:
-        """Update or insert the properties of a batch of listing records."""
+    def merge(self, records: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+        """Update or insert the properties of a batch of listing records; see ``KeyedTable.merge``."""
         date = parse_us_date("listing_date")
         dated = records.select("property_id", date.alias("listing_date"), *[
             F.when(F.col(c).isNotNull(), F.struct(date.isNotNull().alias("known"), date.alias("date"), F.col(c).alias("value"))).alias(c)
             for c in LISTING_VALUES
         ])
-        stored = self.table.before(batch_id)
-        if stored is not None:
-            dated = dated.unionByName(stored.join(records.select("property_id").distinct(), "property_id", "left_semi"))
-        self.table.upsert(dated.groupBy("property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]), batch_id)
+        return self.table.merge(dated, lambda rows: rows.groupBy("property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]))
 
     def current(self) -> DataFrame:
         return self.table.current().select(*[
@@ -184,9 +181,9 @@ class CurrentListings:
 
 
 def upsert_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merge the listing records into a table of current listings and return it."""
-    listings = CurrentListings(spark, new_run_dir(spark, "listings"))
-    listings.merge(read_table(spark, base_dir, "property"), 0)
+    """Merge the listing records into the stored table of current listings and return it."""
+    listings = CurrentListings(spark, kept_dir(spark, "listings", base_dir))
+    listings.merge(read_table(spark, base_dir, "property"))
     return listings.current()
 
 

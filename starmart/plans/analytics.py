@@ -50,7 +50,7 @@ def build_fact_snapshot(
 ) -> DataFrame:
     """Write the snapshot (Parquet by Year, one CSV) and return it."""
     snap = load_snapshot(spark, base_dir)
-    out_dir = out_dir or new_run_dir(spark, "snapshot")
+    out_dir = out_dir or new_version(spark, "snapshot", base_dir, "fact_snapshot_csv/_SUCCESS")
     path = write_table(snap, f"{out_dir}/fact_snapshot", partition_by=["Year"])
     written = spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
     write_csv_export(written, f"{out_dir}/fact_snapshot_csv")
@@ -109,7 +109,7 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cluster_properties(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or new_run_dir(spark, "segments")
+    out_dir = out_dir or new_version(spark, "segments", base_dir, "property_segments_csv/_SUCCESS")
     seg, scaler, model, _ = models.cluster(load_snapshot(spark, base_dir), "TransactionID")
     scaler.save(spark, f"{out_dir}/scaler")
     if model is not None:
@@ -120,7 +120,7 @@ def cluster_properties(spark: SparkSession, base_dir: str, out_dir: str | None =
 
 
 def detect_anomalies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or new_run_dir(spark, "anomalies")
+    out_dir = out_dir or new_version(spark, "anomalies", base_dir, "anomalies_csv/_SUCCESS")
     snap = load_snapshot(spark, base_dir)
     flagged, model = iforest.detect_anomalies(snap, "TransactionID", models.ANOMALY_FEATURES)
     if model is not None:
@@ -141,18 +141,21 @@ def _train(spark: SparkSession, snap: DataFrame, out_dir: str) -> DataFrame:
     )
 
 
+#: Written last when the price model is saved.
+PRICE_MODEL_DONE = "price_model_metrics/_SUCCESS"
+
+
 def train_price_model(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train and save the price model; by default where later sessions find it."""
-    return _train(spark, load_snapshot(spark, base_dir), out_dir or new_version(spark, "price-model", base_dir))
+    return _train(spark, load_snapshot(spark, base_dir), out_dir or new_version(spark, "price-model", base_dir, PRICE_MODEL_DONE))
 
 
 def saved_price_model(spark: SparkSession, base_dir: str) -> str | None:
     """Path of the newest saved model for these tables; trains one only if there is none."""
-    done = "price_model/metadata/_SUCCESS"
-    version = latest_version(spark, "price-model", base_dir, done)
+    version = latest_version(spark, "price-model", base_dir, PRICE_MODEL_DONE)
     if version is None:
         train_price_model(spark, base_dir)
-        version = latest_version(spark, "price-model", base_dir, done)
+        version = latest_version(spark, "price-model", base_dir, PRICE_MODEL_DONE)
     return version and f"{version}/price_model"
 
 
@@ -184,7 +187,7 @@ def run_snapshot_analytics(
     By default the outputs are a new version for these tables; the newest one counts.
     """
     run_time = run_time or dt.datetime.now().replace(microsecond=0)
-    out_dir = out_dir or new_version(spark, "analytics", base_dir)
+    out_dir = out_dir or new_version(spark, "analytics", base_dir, "reports/anomalies_transactions/_SUCCESS")
     published = f"{out_dir}/published"
     build_fact_snapshot(spark, base_dir, published)
     snap, dropped = read_snapshot_export(spark, f"{published}/fact_snapshot_csv")

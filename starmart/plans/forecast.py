@@ -68,7 +68,7 @@ def forecast_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     history = materialize(monthly_history(snapshot.where(F.col("TransactionType") == "Sale")), "monthly-sales")
     window, weight = fit(history)
     model = spark.createDataFrame([(window, weight)], "window_months int, season_weight double")
-    model.write.parquet(new_version(spark, "sales-forecast-model", base_dir))
+    model.write.mode("overwrite").parquet(new_version(spark, "sales-forecast-model", base_dir))
     rows = F.explode(F.array(*[
         F.struct(
             F.lit(f"{LAST_YEAR + 1}-{h + 1:02d}").alias("Period"),
@@ -78,5 +78,5 @@ def forecast_sales(spark: SparkSession, base_dir: str) -> DataFrame:
         for h in range(HORIZON)
     ])).alias("f")
     path = new_version(spark, "sales-forecast", base_dir)
-    history.select("State", rows).select("State", "f.*").write.parquet(path)
+    history.select("State", rows).select("State", "f.*").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.filling import fill_missing_values_tables, resolve_repeated_ids
 from starmart.plans.warehouse import BuildParams, Star, build_star
-from starmart.session import new_run_dir
+from starmart.session import new_version
 from starmart.sources.schemas import SOURCE_TABLES
 from starmart.sources.tables import read_tables
 from starmart.sources.writers import write_csv_export, write_table
@@ -60,6 +60,6 @@ def build_star_warehouse(
     params: BuildParams = BuildParams(),
 ) -> DataFrame:
     """Run the full build; one row per written table with its row count."""
-    out_dir = out_dir or new_run_dir(spark, "warehouse")
+    out_dir = out_dir or new_version(spark, "warehouse", base_dir, "csv/Fact_Transaction/_SUCCESS")
     _, counts = build_warehouse(spark, base_dir, out_dir, on_repeated_id, params)
     return spark.createDataFrame(list(counts.items()), "table_name string, rows long")

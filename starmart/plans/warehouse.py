@@ -22,7 +22,7 @@ import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.calendar import (
@@ -255,6 +255,19 @@ class Star:
         })
 
 
+def measures() -> list[Column]:
+    """A transaction's measures, from it, its property's listing and activity, and its commission."""
+    non_negative = lambda days: F.when(days < 0, F.lit(0)).otherwise(days).cast("long")
+    return [
+        F.coalesce(F.col("MaintenanceExp"), F.lit(0)).cast("long").alias("MaintenanceExp"),
+        F.col("AskedAmount"),
+        F.col("Amount").alias("TransactionValue"),
+        F.col("CommissionRate"), F.col("CommissionValue"),
+        non_negative(F.coalesce(F.datediff("Date", "LastVisit"), F.lit(0))).alias("NegotiationDays"),
+        non_negative(F.datediff("Date", "listing_date")).alias("ClosingDays"),
+    ]
+
+
 def build_star(
     tables: dict[str, DataFrame],
     params: BuildParams = BuildParams(),
@@ -325,9 +338,6 @@ def build_star(
     )
     day_before = params.start - dt.timedelta(days=1)
 
-    def non_negative(days):
-        return F.when(days < 0, F.lit(0)).otherwise(days).cast("long")
-
     transactions = (
         tx.join(property_keys, "property_id", "left")
         .join(comm, "commission_id", "left")
@@ -336,12 +346,7 @@ def build_star(
             "TransactionID",
             F.datediff(F.col("Date"), F.lit(day_before)).cast("long").alias("DateID"),
             "LocationID", "AgentID", "PropertyDetailsID", "ListingID",
-            F.coalesce(F.col("MaintenanceExp"), F.lit(0)).cast("long").alias("MaintenanceExp"),
-            "AskedAmount",
-            F.col("Amount").alias("TransactionValue"),
-            "CommissionRate", "CommissionValue",
-            non_negative(F.coalesce(F.datediff("Date", "LastVisit"), F.lit(0))).alias("NegotiationDays"),
-            non_negative(F.datediff("Date", "listing_date")).alias("ClosingDays"),
+            *measures(),
         )
     )
     fact = transactions.select(*FACT_COLUMNS)

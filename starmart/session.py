@@ -59,26 +59,34 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def new_version(spark: SparkSession, name: str, source: str) -> str:
-    """A new folder for the next version of what a job keeps about the tables in ``source``.
-
-    Versions stand side by side under the work root and the newest complete one counts,
-    so a later session finds it and a failed run never harms the one before.
-    """
-    return f"{_versions(spark, name, source)}/{time.time_ns():020d}"
+def kept_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder where a job keeps what it stores about the tables in ``source``, the same in every session."""
+    return f"{work_root(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
 
 
-def latest_version(spark: SparkSession, name: str, source: str, done: str = "_SUCCESS") -> str | None:
-    """The newest version that holds the file ``done``, or None."""
+def latest_slot(spark: SparkSession, folder: str, done: str = "_SUCCESS") -> str | None:
+    """The newer of the two versions in ``folder`` that hold the file ``done``, or None."""
     jvm = spark._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(_versions(spark, name, source))
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    found = sorted((str(s.getPath()) for s in files.listStatus(folder)), reverse=True) if files.exists(folder) else []
-    return next((p for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(f"{p}/{done}"))), None)
+    marks = [jvm.org.apache.hadoop.fs.Path(f"{folder}/{slot}/{done}") for slot in "ab"]
+    files = marks[0].getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [(files.getFileStatus(m).getModificationTime(), slot) for m, slot in zip(marks, "ab") if files.exists(m)]
+    return f"{folder}/{max(found)[1]}" if found else None
 
 
-def _versions(spark: SparkSession, name: str, source: str) -> str:
-    return f"{work_root(spark)}/{name}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+def other_slot(spark: SparkSession, folder: str, done: str = "_SUCCESS") -> str:
+    """Where to write the next version: over the older one, so that a failed run never harms the newest."""
+    latest = latest_slot(spark, folder, done)
+    return f"{folder}/b" if latest and latest.endswith("/a") else f"{folder}/a"
+
+
+def new_version(spark: SparkSession, name: str, source: str, done: str = "_SUCCESS") -> str:
+    """The folder for the next version of what a job keeps about the tables in ``source``; write it in overwrite mode."""
+    return other_slot(spark, kept_dir(spark, name, source), done)
+
+
+def latest_version(spark: SparkSession, name: str, source: str, done: str = "_SUCCESS") -> str | None:
+    """The newest version that holds the file ``done``, or None."""
+    return latest_slot(spark, kept_dir(spark, name, source), done)
 
 
 def configure(spark: SparkSession) -> SparkSession:

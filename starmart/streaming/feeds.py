@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import parse_us_date
-from starmart.session import new_run_dir
+from starmart.session import kept_dir
 from starmart.sources.schemas import TABLES
 from starmart.streaming.upsert import KeyedTable
 
@@ -96,7 +96,7 @@ def run_sale_upsert(
 
 def stream_sale_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream the sale table into a current-sales table; return that table."""
-    run = new_run_dir(spark, "sale-upsert")
+    run = kept_dir(spark, "sale-upsert", base_dir)
     target = run_sale_upsert(spark, base_dir, f"{run}/target", f"{run}/checkpoint", file_glob="sale.parquet")
     return target.current()
 
@@ -128,7 +128,7 @@ def run_daily_visits(
 
 
 def stream_daily_visits(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "daily-visits")
+    run = kept_dir(spark, "daily-visits", base_dir)
     target = run_daily_visits(spark, base_dir, f"{run}/target", f"{run}/checkpoint", file_glob="visit.parquet")
     return target.current()
 
@@ -179,7 +179,7 @@ def run_transaction_trend(
 
 
 def stream_transaction_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "transaction-trend")
+    run = kept_dir(spark, "transaction-trend", base_dir)
     target = run_transaction_trend(
         spark, base_dir, base_dir, f"{run}/target", f"{run}/checkpoint",
         sale_glob="sale.parquet", rent_glob="rent.parquet",

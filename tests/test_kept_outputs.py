@@ -16,11 +16,13 @@ def test_failed_parses_list_each_bad_cell_once(spark):
 
 def test_the_newest_complete_version_counts(spark):
     assert latest_version(spark, "kept", "/some/tables") is None
-    first, second = (new_version(spark, "kept", "/some/tables") for _ in range(2))
-    spark.range(1).write.parquet(first)
-    assert latest_version(spark, "kept", "/some/tables/").endswith(first)
-    spark.range(2).write.parquet(second)
-    assert latest_version(spark, "kept", "/some/tables").endswith(second)
+    written = []
+    for n in range(1, 4):
+        written.append(new_version(spark, "kept", "/some/tables"))
+        spark.range(n).write.mode("overwrite").parquet(written[-1])
+        assert latest_version(spark, "kept", "/some/tables/") == written[-1]
+        assert spark.read.parquet(written[-1]).count() == n
+    assert written[0] == written[2] != written[1]  # the one before the last is written over
     assert latest_version(spark, "kept", "/other/tables") is None
 
 
