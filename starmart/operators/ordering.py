@@ -10,6 +10,7 @@ count we choose, never by the data).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -130,6 +131,17 @@ def surrogate_keys(
     return numbered.select(out, *attrs)
 
 
+def extend_keys(known: DataFrame | None, df: DataFrame, attrs: Sequence[str], out: str) -> DataFrame:
+    """Known attribute tuples with the keys they have, and new ones numbered after them."""
+    if known is None:
+        return surrogate_keys(df, attrs, out)
+    tuples = df.select(*attrs).distinct().alias("n")
+    same = reduce(lambda a, b: a & b, [F.col(f"n.{a}").eqNullSafe(F.col(f"k.{a}")) for a in attrs])
+    last = known.agg(F.max(out)).first()[0] or 0
+    added = surrogate_keys(tuples.join(known.alias("k"), same, "left_anti"), attrs, out)
+    return known.select(out, *attrs).union(added.withColumn(out, F.col(out) + last))
+
+
 def attach_keys(
     df: DataFrame, keys: DataFrame, attrs: Sequence[str], out: str
 ) -> DataFrame:

@@ -174,10 +174,12 @@ class CurrentListings:
         ])
         return self.table.merge(dated, lambda rows: rows.groupBy("property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]))
 
+    def values(self, rows: DataFrame) -> DataFrame:
+        """Stored rows without the dates that the single values came from."""
+        return rows.select(*[F.col(f"{c}.value").alias(c) if c in LISTING_VALUES else F.col(c) for c in TABLES["property"].columns])
+
     def current(self) -> DataFrame:
-        return self.table.current().select(*[
-            F.col(f"{c}.value").alias(c) if c in LISTING_VALUES else F.col(c) for c in TABLES["property"].columns
-        ])
+        return self.values(self.table.current())
 
 
 def upsert_latest_listings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ stops half-way leaves every stored table readable; run it again with the same de
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,9 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import calendar_columns
 from starmart.functions.parsing import parse_us_date
 from starmart.operators.cleaning import current_rows
+from starmart.operators.ordering import extend_keys
 from starmart.plans.warehouse import (
-    DEFAULT_AS_OF, SNAPSHOT_COLUMNS, agent_profiles, dim_property_details, location_attributes, measures, property_activity, union_transactions,
+    AGENT_ATTRS, DEFAULT_AS_OF, LISTING_ATTRS, LOCATION_ATTRS, SNAPSHOT_COLUMNS, agent_profiles, dim_property_details, location_attributes, measures, property_activity, union_transactions,
 )
 from starmart.session import discard, kept_dir, latest_version, materialize, new_version
 from starmart.sources.schemas import STAR_INPUTS, TABLES
@@ -55,8 +57,9 @@ class StoredWarehouse:
         known = self.date_range()
         if known:
             start, end = min(start, known[0]), max(end, known[1])
-        for name, rows in delivery.items():
-            self.sources[name].merge(rows.drop(*UNUSED), lambda df, name=name: _current(df, name))
+        merge = lambda name: self.sources[name].merge(delivery[name].drop(*UNUSED), lambda rows: _current(rows, name))
+        with ThreadPoolExecutor(len(STAR_INPUTS)) as pool:  # the tables don't depend on each other
+            list(pool.map(merge, delivery))
         if missing := [n for n, t in self.sources.items() if n not in delivery and not t.parts()]:
             raise ValueError(f"the first delivery lacks the tables {', '.join(missing)}")
         tables = {n: t.current() for n, t in self.sources.items() if t.parts()}
@@ -73,6 +76,19 @@ class StoredWarehouse:
         return result
 
 
+    def refresh_keys(self) -> dict[str, DataFrame]:
+        """Give every attribute tuple of the snapshot a dimension key; a key means the same tuple for good."""
+        tables = {}
+        for name, attrs, out in (("Dim_Location", LOCATION_ATTRS, "LocationID"), ("Dim_Agent", AGENT_ATTRS, "AgentID"), ("Dim_Listing", LISTING_ATTRS, "ListingID")):
+            known = latest_version(self.spark, name, self.store)
+            path = new_version(self.spark, name, self.store)
+            if self.snapshot.parts():
+                rows = extend_keys(known and self.spark.read.parquet(known), self.snapshot.current(), attrs, out)
+                rows.write.mode("overwrite").parquet(path)
+                tables[name] = self.spark.read.parquet(path)
+        return tables
+
+
 def _current(rows: DataFrame, name: str) -> DataFrame:
     """One row per id; where the full build has no rule for repeated ids, the greatest row counts."""
     spec = TABLES[name]

@@ -95,9 +95,9 @@ class KeyedTable:
         folders = {i: next(free) for i in sorted(rewritten)}
         number = time.time_ns()
         merged = into(combine(rows).drop(NEW).withColumn(MERGE, F.lit(number)), cuts)
-        places = self.spark.createDataFrame(list(folders.items()), f"{RANGE} long, {PART} int")
+        folder = F.lit([folders.get(i, -1) for i in range(len(cuts))])
         (
-            merged.join(F.broadcast(places), RANGE).drop(RANGE).repartition(len(folders), PART)
+            merged.withColumn(PART, folder[F.col(RANGE).cast("int")]).drop(RANGE).repartition(len(folders), PART)
             .write.partitionBy(PART).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows")
         )
         # A range that lost all its rows has no new folder, and an old one of that number may be left.
