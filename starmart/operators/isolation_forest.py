@@ -151,10 +151,11 @@ def fit_isolation_forest(
         return IsolationForestModel(pd.DataFrame(columns=[f.name for f in NODE_SCHEMA.fields]), features, 0)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
     keep = min(1.0, 4.0 * psi / n)
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree")
+    draw = lambda tree: F.pmod(F.xxhash64(F.lit(seed), tree, F.col(key)), F.lit(1 << 30)) / float(1 << 30)
     while True:
-        u = (F.pmod(F.xxhash64(F.lit(seed), F.col("tree"), F.col(key)), F.lit(1 << 30)) / float(1 << 30))
-        cand = df.select(key, *features, trees).withColumn("_u", u).where(F.col("_u") < keep)
+        # A row is repeated only for the trees that may draw it.
+        trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda tree: draw(tree) < keep)
+        cand = df.select(key, *features, F.explode(trees).alias("tree")).withColumn("_u", draw(F.col("tree")))
         from pyspark.sql import Window
 
         ranked = cand.withColumn(

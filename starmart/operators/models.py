@@ -2,9 +2,9 @@
 
 * ``standardize``: population z-scores from one aggregate (mean and population
   deviation per feature); a constant feature gives 0.
-* ``cluster``: MLlib k-means on the z-vectors, then Lloyd refinement until the
-  assignment is a fixed point (every row in the segment with the nearest mean).
-  Only the k segment means travel to the Spark driver per pass.
+* ``cluster``: MLlib k-means on the z-vectors, then passes until every row is in
+  the segment with the nearest mean.  Only the segment means travel to the Spark
+  driver, and they are the saved model.
 * ``train_price_model``: MLlib random forest with every feature considered at
   each split, trained on a seeded split that depends only on the row key.
 """
@@ -12,16 +12,17 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.session import materialize
+from starmart.session import discard, materialize
 
 SEGMENT_FEATURES = (
     "LotArea", "Bedrooms", "Bathrooms", "Kitchens", "Floors", "ParkingArea",
@@ -87,20 +88,37 @@ def standardize(df: DataFrame, key: str, features: Sequence[str] = SEGMENT_FEATU
     return rows.select(key, *[scaler.z(f).alias(f"z_{f}") for f in features]), scaler
 
 
-def _nearest(z_cols: list[Column], centers: list[list[float]]) -> Column:
-    """Index of the nearest center (first on ties) as a column expression."""
-    best = None
-    best_d = None
-    for i, c in enumerate(centers):
-        d = F.lit(0.0)
-        for zc, v in zip(z_cols, c):
-            d = d + (zc - F.lit(v)) * (zc - F.lit(v))
-        if best is None:
-            best, best_d = F.lit(i), d
-        else:
-            best = F.when(d < best_d, F.lit(i)).otherwise(best)
-            best_d = F.least(best_d, d)
-    return best.cast("long")
+@dataclass(frozen=True)
+class SegmentModel:
+    """The means of the segments in z-space; a row belongs to the nearest one (the first on ties)."""
+
+    scaler: Scaler
+    features: list[str]
+    means: list[list[float]]
+
+    def nearest(self, z_cols: Sequence[str]) -> Column:
+        """Number of the nearest mean."""
+        distance = lambda mean: sum(((F.col(z) - v) * (F.col(z) - v) for z, v in zip(z_cols, mean)), F.lit(0.0))
+        ranked = F.array_min(F.array(*[F.struct(distance(m).alias("d"), F.lit(i).cast("long").alias("i")) for i, m in enumerate(self.means)]))
+        return ranked["i"]
+
+    def assign(self, rows: DataFrame, out: str = "PropertySegment") -> DataFrame:
+        """Add each row's segment."""
+        z_cols = [f"_z_{f}" for f in self.features]
+        return rows.withColumns({z: self.scaler.z(f) for z, f in zip(z_cols, self.features)}).withColumn(out, self.nearest(z_cols)).drop(*z_cols)
+
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Save the scaler and the means, replacing earlier ones."""
+        self.scaler.save(spark, f"{path}/scaler")
+        rows = [(i, f, v) for i, mean in enumerate(self.means) for f, v in zip(self.features, mean)]
+        spark.createDataFrame(rows, "PropertySegment long, feature string, mean double").coalesce(1).write.mode("overwrite").parquet(f"{path}/means")
+        return path
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> SegmentModel:
+        scaler = Scaler.load(spark, f"{path}/scaler")
+        found = {(r["PropertySegment"], r["feature"]): r["mean"] for r in spark.read.parquet(f"{path}/means").collect()}
+        return cls(scaler, scaler.features, [[found[i, f] for f in scaler.features] for i in sorted({i for i, _ in found})])
 
 
 def cluster(
@@ -110,47 +128,34 @@ def cluster(
     k: int = 4,
     seed: int = 42,
     max_iter: int = 300,
-) -> tuple[DataFrame, Scaler, KMeansModel | None, list[list[float]]]:
-    """Segment rows with every feature present; returns (key, features...,
-    PropertySegment), the scaler, the MLlib model and the final segment means."""
+) -> tuple[DataFrame, SegmentModel]:
+    """Segment rows with every feature present; returns (key, features..., PropertySegment) and the model.
+
+    MLlib's k-means finds the segments.  Further passes bring them to a fixed point, in
+    which each row is nearest to the mean of its own segment.  A pass is one aggregate over
+    the features; only the means change, and no rows are written.
+    """
     features = list(features)
     rows = complete_rows(df, features).select(key, *features)
     scaler = fit_scaler(rows, features)
     z_names = [f"z_{f}" for f in features]
-    z = scaler.transform(rows).select(key, *features, *z_names)
-    z = materialize(z, "segment-features")
+    z = materialize(scaler.transform(rows).select(*z_names), "segment-features")
     if z.limit(1).count() == 0:
-        return rows.withColumn("PropertySegment", F.lit(None).cast("long")).limit(0), scaler, None, []
+        return rows.withColumn("PropertySegment", F.lit(None).cast("long")).limit(0), SegmentModel(scaler, features, [])
     vec = VectorAssembler(inputCols=z_names, outputCol="_zv").transform(z)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_zv").fit(vec)
-    assigned = model.transform(vec).select(key, *features, *z_names, F.col("prediction").cast("long").alias("seg"))
-    z_cols = [F.col(c) for c in z_names]
-    # Lloyd refinement to a fixed point: means of the current segments, then
-    # reassignment to the nearest mean, until nothing moves.
-    means: list[list[float]] = []
+    centers = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="_zv").fit(vec).clusterCenters()
+    model = SegmentModel(scaler, features, [[float(v) for v in c] for c in centers])
     for _ in range(max_iter):
-        stats = assigned.groupBy("seg").agg(*[F.avg(c).alias(c) for c in z_names]).orderBy("seg").collect()
-        labels = [r["seg"] for r in stats]
+        stats = z.groupBy(model.nearest(z_names).alias("seg")).agg(*[F.avg(c).alias(c) for c in z_names]).orderBy("seg").collect()
         means = [[r[c] for c in z_names] for r in stats]
-        nearest = _nearest(z_cols, means)
-        relabel = F.element_at(F.array(*[F.lit(int(l)) for l in labels]), (nearest + 1).cast("int"))
-        moved = assigned.withColumn("_new", relabel)
-        d_cur = F.lit(0.0)
-        d_new = F.lit(0.0)
-        # A row moves only if its new segment is strictly nearer than its own.
-        for i, l in enumerate(labels):
-            dist = F.lit(0.0)
-            for zc, v in zip(z_cols, means[i]):
-                dist = dist + (zc - F.lit(v)) * (zc - F.lit(v))
-            d_cur = F.when(F.col("seg") == l, dist).otherwise(d_cur)
-            d_new = F.when(F.col("_new") == l, dist).otherwise(d_new)
-        moved = moved.withColumn("_seg2", F.when(d_new < d_cur, F.col("_new")).otherwise(F.col("seg")))
-        changes = moved.where(F.col("_seg2") != F.col("seg")).limit(1).count()
-        if changes == 0:
+        still = len(means) == len(model.means) and all(
+            math.isclose(a, b, rel_tol=1e-10, abs_tol=1e-10) for x, y in zip(means, model.means) for a, b in zip(x, y)
+        )
+        model = SegmentModel(scaler, features, means)
+        if still:
             break
-        assigned = materialize(moved.select(key, *features, *z_names, F.col("_seg2").alias("seg")), "segments")
-    out = assigned.select(key, *features, F.col("seg").alias("PropertySegment"))
-    return out, scaler, model, means
+    discard(z)
+    return model.assign(rows), model
 
 
 # --------------------------------------------------------------------------- #

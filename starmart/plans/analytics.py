@@ -110,10 +110,8 @@ def standardize_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cluster_properties(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_version(spark, "segments", base_dir, "property_segments_csv/_SUCCESS")
-    seg, scaler, model, _ = models.cluster(load_snapshot(spark, base_dir), "TransactionID")
-    scaler.save(spark, f"{out_dir}/scaler")
-    if model is not None:
-        model.write().overwrite().save(f"{out_dir}/kmeans")
+    seg, model = models.cluster(load_snapshot(spark, base_dir), "TransactionID")
+    model.save(spark, f"{out_dir}/segment_model")
     path = write_table(seg, f"{out_dir}/property_segments")
     write_csv_export(spark.read.parquet(path), f"{out_dir}/property_segments_csv")
     return spark.read.parquet(path)
@@ -201,10 +199,8 @@ def run_snapshot_analytics(
     write_csv_export(reports.top_positions_by_value(snap), f"{out_dir}/reports/top_positions_by_value")
     write_csv_export(reports.top_locations_by_count(snap), f"{out_dir}/reports/top_locations_by_transactions")
 
-    seg, scaler, km, _ = models.cluster(snap, "TransactionID")
-    scaler.save(spark, f"{out_dir}/models/scaler")
-    if km is not None:
-        km.write().overwrite().save(f"{out_dir}/models/kmeans")
+    seg, model = models.cluster(snap, "TransactionID")
+    model.save(spark, f"{out_dir}/models/segment_model")
     write_csv_export(seg, f"{out_dir}/reports/property_segments")
 
     flagged, forest = iforest.detect_anomalies(snap, "TransactionID", models.ANOMALY_FEATURES)

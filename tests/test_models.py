@@ -23,9 +23,13 @@ def _planted_segments(spark, n_per=60, seed=1):
     return spark.createDataFrame(pdf)
 
 
-def test_kmeans_recovers_planted_segments_at_a_fixed_point(spark):
+def test_kmeans_recovers_planted_segments_at_a_fixed_point(spark, tmp_path):
     df = _planted_segments(spark)
-    seg, scaler, model, means = models.cluster(df, "TransactionID")
+    seg, model = models.cluster(df, "TransactionID")
+    scaler = model.scaler
+    saved = models.SegmentModel.load(spark, model.save(spark, str(tmp_path / "segments")))
+    again = saved.assign(df).select("TransactionID", "PropertySegment")
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, seg.select("TransactionID", "PropertySegment").collect()))
     joined = seg.join(df.select("TransactionID", "planted"), "TransactionID").toPandas()
     assert joined.groupby("planted")["PropertySegment"].nunique().max() == 1
     assert joined["PropertySegment"].nunique() == 4
@@ -49,7 +53,7 @@ def test_standardize_uses_population_deviation(spark):
     assert [r["z_x"] for r in models.standardize(const, "TransactionID", ["x"])[0].collect()] == [0.0, 0.0]
 
 
-def test_isolation_forest_flags_planted_outliers(spark):
+def test_isolation_forest_flags_planted_outliers(spark, tmp_path):
     rng = np.random.default_rng(7)
     normal = [(i, float(v), float(m), float(c)) for i, (v, m, c) in
               enumerate(rng.normal([100000, 500, 5000], [5000, 50, 300], size=(1000, 3)), start=1)]
@@ -60,6 +64,9 @@ def test_isolation_forest_flags_planted_outliers(spark):
     ids = {r["TransactionID"] for r in flagged.collect()}
     assert {2000, 2001, 2002, 2003, 2004} <= ids
     assert len(ids) <= 11 + 5
+    saved = iforest.IsolationForestModel.load(spark, model.save(spark, str(tmp_path / "forest")))
+    both = df.select(model.score_column(spark).alias("a"), saved.score_column(spark).alias("b"))
+    assert both.where("a = b").count() == 1005
 
 
 def test_isolation_forest_ties_and_small_inputs(spark):
