@@ -37,6 +37,7 @@ CHANCE = 1 / 256
 #: Neighbouring cells that each vector looks into, per table.
 PROBES = 4
 BLOCK_MEMBERS = 2048
+CROWDED = 1000
 
 
 def _roots() -> np.ndarray:
@@ -220,14 +221,22 @@ def near_duplicate_vectors(
     )
 
     # Cores: everything within half the angle of its cell's mean direction.
-    cell = ["label", "coarse", F.size("u").alias("width")]
-    means = signed.groupBy(*cell).agg(vector_to_array(Summarizer.mean(array_to_vector("u"))).alias("mean"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    cell = ["label", "coarse", "width"]
+    sized = signed.withColumn("width", F.size("u"))
+    means = materialize(
+        sized.groupBy(*cell).agg(vector_to_array(Summarizer.mean(array_to_vector("u"))).alias("mean"), F.count(F.lit(1)).alias("n")).where("n > 1"),
+        "lattice-means",
+    )
+    # At most CROWDED cells hold so large a share of the rows; their rows stay where they are.
+    crowded = F.broadcast(means.where(F.col("n") > signed.count() / CROWDED))
+    others = means.join(crowded, cell, "left_anti")
+    with_mean = sized.join(crowded, cell).unionByName(sized.join(crowded, cell, "left_anti").join(others, cell, "left"))
     dot = lambda a, b: F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, x: s + x)
     inside = dot("u", "mean") >= (math.sqrt((1 + cosine) / 2) + 1e-9) * F.sqrt(dot("mean", "mean"))
     near_mean = F.coalesce(inside, F.lit(False))
     core = F.struct(near_mean.alias("core"), F.when(near_mean, F.xxhash64("label", "coarse", "width")).otherwise(F.col("key")).alias("id"))
     members = materialize(
-        signed.withColumn("width", F.size("u")).join(means, ["label", "coarse", "width"], "left").select("label", core.alias("core"), "key", "copies", "u", "own", "probed"),
+        with_mean.select("label", core.alias("core"), "key", "copies", "u", "own", "probed"),
         "lattice-members",
     )
 
@@ -269,6 +278,6 @@ def near_duplicate_vectors(
     result = of.join(found, "key", "left").select(
         F.col("id").alias(id_col), F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
     )
-    for table in (signed, members, blocks, links, cores, groups):
+    for table in (signed, means, members, blocks, links, cores, groups):
         discard(table)
     return result.withColumn("kept", F.coalesce(F.col(id_col) == F.col("component_id"), F.lit(False)))
