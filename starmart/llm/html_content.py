@@ -2,9 +2,12 @@
 
 A page is read as one sequence.  Words score by the elements they stand in, positive in
 content and negative in menus, adverts and the like; every tag costs a little.  Elements
-around the main text are wrappers, whatever their names say, and don't count against it.  A
-linear scan finds the contiguous stretch with the largest sum.  All weights are log-odds
-learned from pages whose main text is marked.
+around the main text are wrappers, whatever their names say, and don't count against it.
+Words in elements whose names say nothing score by their block: its kind, its length and
+how much of it is links.  Where most text stands in an element named as content, words
+outside it count against a stretch.  A linear scan finds the contiguous stretch with the
+largest sum, and everything outside it goes; inside it only boilerplate such as adverts
+does.  All weights are log-odds learned from pages whose main text is marked.
 """
 
 from __future__ import annotations
@@ -37,6 +40,10 @@ _CLOSED_BY_BLOCK = frozenset(["p", *_INLINE])
 _NEUTRAL = frozenset(("html", "body", "div", "a", "ul", "li", "h"))
 #: Elements that never wrap the main text.
 _NEVER_AROUND = frozenset(("nav", "aside", "header", "footer"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PASSAGES = frozenset("p li td th dd dt blockquote pre figcaption".split())
+#: Content names mark the main text if they hold at least this share of the words without boilerplate names.
+_MARKED = 0.25
 #: A wrapper is looked into if it has so many times the content words that stand outside it.
 _WRAPPED = 20
 
@@ -47,6 +54,7 @@ class ContentWeights:
 
     names: dict[str, float]
     tags: dict[str, float]
+    blocks: dict[str, float]  #: log-odds by kind, length and links of a block
 
 
 @dataclass(eq=False, slots=True)
@@ -88,12 +96,40 @@ def _tokens(page: str) -> Iterator[tuple[str, _Element, str]]:
             yield tag, stack[-1], ""
 
 
+def _block_of(element: _Element) -> tuple[_Element, bool]:
+    """The block that a word stands in, and whether it is part of a link."""
+    linked = False
+    while element.tag in _INLINE and element.parent:
+        linked |= element.tag == "a"
+        element = element.parent
+    return element, linked
+
+
+def _block_features(tokens: list[tuple[str, _Element, str]]) -> dict[_Element, tuple[tuple[str, ...], int]]:
+    """What can be said of each block without names, and its number of words."""
+    words, links = Counter(), Counter()
+    for tag, element, text in tokens:
+        if not tag:
+            block, linked = _block_of(element)
+            n = len(text.split())
+            words[block] += n
+            links[block] += n * linked
+    kind = lambda tag: "heading" if tag in _HEADINGS else "passage" if tag in _PASSAGES else "other"
+    length = lambda n: "short" if n < 8 else "long"
+    return {b: ((kind(b.tag), length(n), "links" if 2 * links[b] > n else "text"), n) for b, n in words.items() if n}
+
+
 def learn_weights(pages: Iterable[str]) -> ContentWeights:
     """Learn weights from pages whose main text stands in elements with ``data-main``."""
     main, other = Counter(), Counter()
     tag_main, tag_other = Counter(), Counter()
+    block_main, block_other = Counter(), Counter()
     for page in pages:
-        for tag, element, text in _tokens(page):
+        tokens = list(_tokens(page))
+        for block, (features, _) in _block_features(tokens).items():
+            inside = "data-main" in block.names and "comment" not in block.names
+            (block_main if inside else block_other).update((*features, "all"))
+        for tag, element, text in tokens:
             names = element.names
             inside = "data-main" in names and "comment" not in names
             if tag:
@@ -104,7 +140,8 @@ def learn_weights(pages: Iterable[str]) -> ContentWeights:
     weights = {n: max(-3.0, min(3.0, odds(main[n], other[n]))) for n in main.keys() | other.keys()}
     # A tag costs little, so that a long advert or list of links inside an article doesn't split it.
     costs = {t: -0.02 + (0.0 if t in _INLINE else min(0.0, odds(tag_main[t], tag_other[t]) / 20)) for t in tag_main.keys() | tag_other.keys()}
-    return ContentWeights(weights, costs)
+    blocks = {f: odds(block_main[f], block_other[f]) - odds(block_main["all"], block_other["all"]) for f in block_main.keys() | block_other.keys()}
+    return ContentWeights(weights, costs, blocks)
 
 
 @dataclass(eq=False, slots=True)
@@ -172,17 +209,33 @@ def main_text(page: str | None, weights: ContentWeights) -> str:
     tokens = list(_tokens(page or ""))
     around = _surroundings(tokens, weights)
     wrappers = _wrappers(tokens, around)
+    blocks = _block_features(tokens)
+    # Words without boilerplate names: those with content names, and all.
+    named = plain = 0
+    for tag, element, text in tokens:
+        if not tag and around[element].boilerplate in wrappers:
+            n = len(text.split())
+            plain += n
+            named += n * (around[element].content and not around[element].closed)
+    marked = named > 0 and named >= _MARKED * plain
     for tag, element, text in tokens:
         if tag:
             total += weights.tags.get(tag, -0.02)
             pieces.append(("" if tag in _INLINE else " ", True))
         else:
-            key = element.names, around[element].boilerplate not in wrappers
-            weight = cache.get(key)
-            if weight is None:
-                weight = cache[key] = _word_weight(*key, weights)
+            boilerplate = around[element].boilerplate not in wrappers
+            key = element.names, boilerplate
+            if boilerplate or around[element].content:
+                weight = cache.get(key)
+                if weight is None:
+                    weight = cache[key] = _word_weight(*key, weights)
+            elif marked:
+                weight = -1.0
+            else:
+                features, _ = blocks.get(_block_of(element)[0], ((), 0))
+                weight = max(-1.0, min(1.0, sum(weights.blocks.get(f, 0.0) for f in features)))
             total += weight * len(text.split())
-            pieces.append((text, weight > 0))
+            pieces.append((text, not boilerplate))
         if total - start_total > best:
             best, best_span = total - start_total, (start, len(pieces))
         if total < start_total:

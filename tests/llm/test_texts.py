@@ -180,3 +180,22 @@ def test_packing_parts():
     for where in (one, two, child):
         assert np.bincount(where, weights=lengths).max() <= 100 and where.min() == 0
     assert fitness(lengths, 100, one) > fitness(lengths, 100, two)
+
+
+@pytest.mark.parametrize("open_main, close_main", [("<article>", "</article>"), ('<div id="x1">', "</div>"), ("", "")])
+def test_main_text_between_parts_with_unknown_names(open_main, close_main):
+    # Made-up names that no labelled page uses; only the best stretch leaves these parts out.
+    text = "The river rose by a metre over night and the lower road was closed until noon."
+    page = (
+        '<body><div class="cookiebar">We use cookies</div><div class="masthead"><a href="/">Harbour Post</a></div>'
+        f'{open_main}<h1>River rises</h1><p>{text}</p><div class="adslot ad">Buy lamps now</div><h2>Roads</h2><p>{text}</p>{close_main}'
+        '<div class="legal">Imprint of the <a href="/i">Harbour Post</a></div></body>'
+    )
+    assert main_text(page, learn_weights(PAGES)) == f"River rises {text} Roads {text}"
+
+
+def test_long_notices_outside_the_article_stay_out():
+    text = "The river rose by a metre over night and the lower road was closed until noon."
+    notice = "<div class='fineprint'><p>All texts on this site belong to the paper and may not be copied in any form.</p></div>"
+    page = f"<body>{notice}<article><h1>River rises</h1><p>{text}</p></article>{notice}</body>"
+    assert main_text(page, learn_weights(PAGES)) == f"River rises {text}"
