@@ -160,9 +160,10 @@ def drop_near_duplicates(
     """
     kept = (
         near_duplicates(docs.where(F.col(id_col).isNotNull()), id_col, text_col, shingle_words, distance)
-        .where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("_kept")).distinct()
+        .where(F.col(id_col) == F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
     )
-    once = docs.join(kept, F.col(id_col) == F.col("_kept"), "left_semi").withColumn(
-        "_nth", F.row_number().over(Window.partitionBy(id_col).orderBy(text_col))
-    )
-    return once.where("_nth = 1").drop("_nth").unionByName(docs.where(F.col(id_col).isNull()))
+    # The row travels as one column, so its own names don't matter here.
+    whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    nth = F.row_number().over(Window.partitionBy("id").orderBy("text"))
+    once = whole.join(kept, "id", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")
+    return once.unionByName(docs.where(F.col(id_col).isNull()))

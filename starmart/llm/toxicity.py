@@ -210,13 +210,12 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
     max_documents: int = 20_000,
-    max_stems: int = 200_000,
 ) -> ToxicityModel:
     """Learn a model from labelled documents.
 
     Fits on at most ``max_documents`` labelled documents, drawn evenly by a hash of
-    their id, and keeps the ``max_stems`` most frequent word beginnings, so the model
-    has a fixed size.  Labels without an id or a value are left out; an id labelled
+    their id, so the size of the model doesn't follow the size of the corpus; it keeps
+    every word beginning that occurs five times there.  Labels without an id or a value are left out; an id labelled
     twice counts as toxic if either label says so.  Without any label every text
     scores low.
     """
@@ -234,7 +233,7 @@ def train_toxicity(
     counts = (
         sample.mapInArrow(_count_stems, "stem string, toxic long, clean long")
         .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where("toxic + clean >= 5").orderBy(F.desc(F.expr("toxic + clean")), "stem").limit(max_stems)
+        .where("toxic + clean >= 5")
     )
     weights = log_odds((r.stem, r.toxic, r.clean) for r in counts.collect())
     summary = sample.mapInArrow(_segment_summary(weights), "n long, score double, label int, drawn boolean").collect()

@@ -49,6 +49,8 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == table(spark, []).columns
     assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect()) == [(False, 1), (False, 2), (False, 4), (True, None)]
     assert simhash.drop_near_duplicates(table(spark, [])).count() == 0
+    clashing = spark.createDataFrame([(1, text, 7, 8, 9), (2, text, 7, 8, 9)], "doc_id long, text string, _kept int, _nth int, id int")
+    assert [tuple(r) for r in simhash.drop_near_duplicates(clashing).collect()] == [(1, text, 7, 8, 9)]
 
 
 @pytest.mark.parametrize("partitions", ["1", "7"])
