@@ -53,7 +53,7 @@ class WordEncoder:
     #: Stands between texts that are encoded together.
     BETWEEN = "\x01"
     #: Characters that are encoded together at most, unless a single word is longer.
-    STRETCH = 1 << 20
+    STRETCH = 1 << 18
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)

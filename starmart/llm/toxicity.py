@@ -59,7 +59,7 @@ def stems(word: str) -> list[str]:
 class _WordWeights(dict):
     """Weight of each word seen so far; a full memory starts afresh."""
 
-    def __init__(self, weights: dict[str, float], size: int = 500_000):
+    def __init__(self, weights: dict[str, float], size: int = 250_000):
         super().__init__()
         self.weights, self.size = weights, size
 
