@@ -252,7 +252,8 @@ def near_duplicate_vectors(
     member = F.struct("key", "copies", "u")
     blocks = materialize(
         members.where("core.core").join(crowds, "core", "left")
-        .groupBy("core", F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1))).alias("part")).agg(F.collect_list(member).alias("members")).drop("part")
+        .withColumn("part", F.pmod(F.xxhash64("key"), F.coalesce("parts", F.lit(1)))).repartition("core", "part")
+        .groupBy("core", "part").agg(F.collect_list(member).alias("members")).drop("part")
         .union(members.where("NOT core.core").select("core", F.array(member))),
         "lattice-blocks",
     )
