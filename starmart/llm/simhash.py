@@ -76,6 +76,24 @@ def _near(a: str, b: str, distance: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= distance
 
 
+def shared_buckets(fingerprints: DataFrame, distance: int) -> DataFrame:
+    """Every fingerprint in each bucket that holds others too: (table, key, fingerprint, hub).
+
+    ``hub`` is the bucket's most copied fingerprint.
+    """
+    masks = F.array(*[F.lit(m) for m in covering_masks(distance)])
+    slots = fingerprints.select("fingerprint", "copies", F.posexplode(masks).alias("table", "mask")).select(
+        "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint", "copies"
+    )
+    shared = (
+        slots.groupBy("table", "key")
+        .agg(F.max(F.struct("copies", "fingerprint")).alias("top"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
+        .where("low <> high").select("table", "key", F.col("top.fingerprint").alias("hub"))
+    )
+    # Spark's size estimate leaves out that each row became one per mask, so it would broadcast all slots.
+    return slots.drop("copies").join(shared.hint("merge"), ["table", "key"])
+
+
 def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     """Group distinct fingerprints that a chain of links of up to ``distance`` bits joins.
 
@@ -88,16 +106,7 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     largest cluster can still add a link, and just those are compared with the rest of
     the bucket, so every link between different clusters is found.
     """
-    masks = F.array(*[F.lit(m) for m in covering_masks(distance)])
-    slots = fingerprints.select("fingerprint", "copies", F.posexplode(masks).alias("table", "mask")).select(
-        "table", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("key"), "fingerprint", "copies"
-    )
-    shared = (
-        slots.groupBy("table", "key")
-        .agg(F.max(F.struct("copies", "fingerprint")).alias("top"), F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-        .where("low <> high").select("table", "key", F.col("top.fingerprint").alias("hub"))
-    )
-    members = materialize(slots.drop("copies").join(shared, ["table", "key"]), "simhash-buckets")
+    members = materialize(shared_buckets(fingerprints, distance), "simhash-buckets")
     spokes = members.where((F.col("fingerprint") != F.col("hub")) & _near("fingerprint", "hub", distance))
     first = connected_components(spokes.select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct())
 
