@@ -42,6 +42,12 @@ def test_near_duplicate_links_match_brute_force(spark):
         assert (found.get(a, a) == found.get(b, b)) == (group[a] == group[b])
 
 
+def test_no_simhash_bucket_table_is_broadcast(spark):
+    marks = spark.createDataFrame([(m, 1) for m in range(100)], "fingerprint long, copies long")
+    plan = simhash.shared_buckets(marks, 4)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_document_of_each_group_stays(spark):
     text = "one two three four five six seven"
     rows = [(3, text), (1, text), (1, text), (2, "other words in a different text here"), (4, None), (5, ""), (None, text)]
