@@ -61,3 +61,15 @@ def test_transaction_trend_in_batches(spark, odd_dir):
         max_files_per_trigger=1,
     )
     assert_same(target.current().collect(), duckdb_rows(odd_dir, source_sql.STREAM_TRANSACTION_TREND_SQL, SOURCE_TABLES))
+
+
+def _stored_in_folders(spark, odd_dir, *tables):
+    base = tempfile.mkdtemp(prefix="stored-tables-")
+    for name in tables:
+        spark.read.parquet(os.path.join(odd_dir, f"{name}.parquet")).repartition(3).write.parquet(os.path.join(base, f"{name}.parquet"))
+    return base
+
+
+def test_daily_visits_of_a_table_in_several_files(spark, odd_dir):
+    base = _stored_in_folders(spark, odd_dir, "visit")
+    assert_same(feeds.stream_daily_visits(spark, base).collect(), duckdb_rows(odd_dir, source_sql.STREAM_DAILY_VISITS_SQL, SOURCE_TABLES))
