@@ -73,3 +73,8 @@ def _stored_in_folders(spark, odd_dir, *tables):
 def test_daily_visits_of_a_table_in_several_files(spark, odd_dir):
     base = _stored_in_folders(spark, odd_dir, "visit")
     assert_same(feeds.stream_daily_visits(spark, base).collect(), duckdb_rows(odd_dir, source_sql.STREAM_DAILY_VISITS_SQL, SOURCE_TABLES))
+
+
+def test_current_sales_of_a_table_in_several_files(spark, odd_dir):
+    base = _stored_in_folders(spark, odd_dir, "sale")
+    assert_same(feeds.stream_sale_upsert(spark, base).collect(), duckdb_rows(odd_dir, source_sql.STREAM_SALE_UPSERT_SQL, SOURCE_TABLES))
