@@ -78,3 +78,8 @@ def test_daily_visits_of_a_table_in_several_files(spark, odd_dir):
 def test_current_sales_of_a_table_in_several_files(spark, odd_dir):
     base = _stored_in_folders(spark, odd_dir, "sale")
     assert_same(feeds.stream_sale_upsert(spark, base).collect(), duckdb_rows(odd_dir, source_sql.STREAM_SALE_UPSERT_SQL, SOURCE_TABLES))
+
+
+def test_transaction_trend_of_tables_in_several_files(spark, odd_dir):
+    base = _stored_in_folders(spark, odd_dir, "sale", "rent")
+    assert_same(feeds.stream_transaction_trend(spark, base).collect(), duckdb_rows(odd_dir, source_sql.STREAM_TRANSACTION_TREND_SQL, SOURCE_TABLES))
