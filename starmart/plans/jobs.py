@@ -81,8 +81,7 @@ def load_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _snapshot_with_type(star: Star) -> DataFrame:
-    snap = fact_snapshot(star)
-    return snap.join(star.transactions.select("TransactionID", "TransactionType"), "TransactionID")
+    return fact_snapshot(star, "TransactionType")
 
 
 # --------------------------------------------------------------------------- #

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmart.functions.calendar import period_label
 from starmart.operators.ordering import rank_descending
 from starmart.operators.quantiles import exact_percentiles
-from starmart.plans.warehouse import Star
+from starmart.plans.warehouse import Star, large
 from starmart.session import materialize
 
 
@@ -33,7 +33,8 @@ def _star_rows(star: Star, *dims: str) -> DataFrame:
     df = star.fact
     for d in dims:
         attr, key = keys[d]
-        df = df.join(getattr(star, attr), key, "inner")
+        dimension = getattr(star, attr)
+        df = df.join(large(dimension) if d == "details" else dimension, key, "inner")
     return df
 
 
@@ -197,6 +198,8 @@ def location_price_stats(snapshot_with_type: DataFrame) -> DataFrame:
     """Sale price level per (State, City): count, exact median price and mean
     price per square foot.  Expects a TransactionType column."""
     sales = snapshot_with_type.where(F.col("TransactionType") == "Sale")
+    # Written first: the medians read it several times, each with all joins of the snapshot.
+    sales = materialize(sales.select("State", "City", "TransactionValue", "LotArea"), "sale-prices")
     per_sqft = F.when(
         F.col("TransactionValue").isNotNull() & (F.col("LotArea") > 0),
         F.col("TransactionValue") / F.col("LotArea"),

@@ -255,6 +255,14 @@ class Star:
         })
 
 
+def large(dimension: DataFrame) -> DataFrame:
+    """A dimension that grows with the source tables, kept out of broadcast joins.
+
+    A few of its columns make a small file but a large table in memory.
+    """
+    return dimension.hint("merge")
+
+
 def measures() -> list[Column]:
     """A transaction's measures, from it, its property's listing and activity, and its commission."""
     non_negative = lambda days: F.when(days < 0, F.lit(0)).otherwise(days).cast("long")
@@ -353,14 +361,17 @@ def build_star(
     return Star(d_date, d_loc, d_agent, d_details, d_listing, fact, transactions)
 
 
-def fact_snapshot(star: Star) -> DataFrame:
-    """The fact left-joined to every dimension, surrogate keys dropped."""
-    f = star.fact
+def fact_snapshot(star: Star, *origin: str) -> DataFrame:
+    """The fact left-joined to every dimension, surrogate keys dropped.
+
+    ``origin`` names columns of ``Star.transactions`` to keep beside the snapshot's own.
+    """
+    f = star.transactions.select(*FACT_COLUMNS, *origin) if origin else star.fact
     snap = (
         f.join(star.dim_date, "DateID", "left")
         .join(star.dim_location, "LocationID", "left")
         .join(star.dim_agent, "AgentID", "left")
-        .join(star.dim_property_details, "PropertyDetailsID", "left")
+        .join(large(star.dim_property_details), "PropertyDetailsID", "left")
         .join(star.dim_listing, "ListingID", "left")
     )
-    return snap.select(*SNAPSHOT_COLUMNS)
+    return snap.select(*SNAPSHOT_COLUMNS, *origin)

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans.filling import fill_table, resolve_repeated_ids
+from starmart.plans.jobs import load_star
 from starmart.plans.pipelines import build_warehouse
-from starmart.plans.warehouse import build_star
+from starmart.plans.warehouse import build_star, fact_snapshot
 from starmart.sources.schemas import SOURCE_TABLES, TABLES
 from starmart.sources.tables import read_tables
 
@@ -80,3 +81,9 @@ def test_fact_on_hand_checked_rows(spark):
     assert (sale["ClosingDays"], rent["ClosingDays"]) == (30, 10)
     assert sale["NegotiationDays"] == 11
     assert sale["MaintenanceExp"] == 42
+
+
+def test_snapshot_joins_property_details_without_broadcast(spark, small_dir):
+    snapshot = fact_snapshot(load_star(spark, small_dir)[1], "TransactionType")
+    plan = snapshot.select("TransactionType", "LotArea")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [PropertyDetailsID" in plan
