@@ -105,13 +105,16 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
     work linear in its size.  After that only fingerprints outside their bucket's
     largest cluster can still add a link, and just those are compared with the rest of
     the bucket, so every link between different clusters is found.
+
+    The bucket tables compress to a small part of their size in memory, so Spark would
+    broadcast them through the driver; every join is a merge join instead.
     """
     members = materialize(shared_buckets(fingerprints, distance), "simhash-buckets")
     spokes = members.where((F.col("fingerprint") != F.col("hub")) & _near("fingerprint", "hub", distance))
     first = connected_components(spokes.select(F.col("fingerprint").alias("a"), F.col("hub").alias("b")).distinct())
 
     placed = materialize(
-        members.join(first.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+        members.join(first.withColumnRenamed("node", "fingerprint").hint("merge"), "fingerprint", "left")
         .select("table", "key", "fingerprint", F.coalesce("component", "fingerprint").alias("cluster")),
         "simhash-clusters",
     )
@@ -120,15 +123,15 @@ def link_fingerprints(fingerprints: DataFrame, distance: int) -> DataFrame:
         .groupBy("table", "key").agg(F.max(F.struct("n", "cluster")).alias("top"), F.count(F.lit(1)).alias("clusters"))
         .where("clusters > 1").select("table", "key", F.col("top.cluster").alias("largest"))
     )
-    outside = placed.join(mixed, ["table", "key"]).where("cluster <> largest").select(
+    outside = placed.join(mixed.hint("merge"), ["table", "key"]).where("cluster <> largest").select(
         "table", "key", F.col("fingerprint").alias("other"), F.col("cluster").alias("b")
     )
-    bridges = placed.withColumnRenamed("cluster", "a").join(outside, ["table", "key"]).where(
+    bridges = placed.withColumnRenamed("cluster", "a").join(outside.hint("merge"), ["table", "key"]).where(
         (F.col("a") != F.col("b")) & _near("fingerprint", "other", distance)
     )
     second = connected_components(bridges.select("a", "b").distinct()).select(F.col("node").alias("cluster"), "component")
     clusters = materialize(
-        placed.select("fingerprint", "cluster").distinct().join(second, "cluster", "left")
+        placed.select("fingerprint", "cluster").distinct().join(second.hint("merge"), "cluster", "left")
         .select("fingerprint", F.coalesce("component", "cluster").alias("cluster")),
         "simhash-links",
     )
@@ -153,10 +156,10 @@ def near_duplicates(
     )
     distinct = materialize(marked.groupBy("fingerprint").agg(F.min("_id").alias("first"), F.count(F.lit(1)).alias("copies")), "simhash-distinct")
     clusters = link_fingerprints(distinct.select("fingerprint", "copies"), distance)
-    grouped = distinct.join(clusters, "fingerprint", "left").withColumn("cluster", F.coalesce("cluster", "fingerprint"))
+    grouped = distinct.join(clusters.hint("merge"), "fingerprint", "left").withColumn("cluster", F.coalesce("cluster", "fingerprint"))
     smallest = grouped.groupBy("cluster").agg(F.min("first").alias("component_id"))
-    of = grouped.select("fingerprint", "cluster").join(smallest, "cluster").select("fingerprint", "component_id")
-    return marked.join(of, "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
+    of = grouped.select("fingerprint", "cluster").join(smallest.hint("merge"), "cluster").select("fingerprint", "component_id")
+    return marked.join(of.hint("merge"), "fingerprint").select(F.col("_id").alias(id_col), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
@@ -174,5 +177,5 @@ def drop_near_duplicates(
     # The row travels as one column, so its own names don't matter here.
     whole = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     nth = F.row_number().over(Window.partitionBy("id").orderBy("text"))
-    once = whole.join(kept, "id", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")
+    once = whole.join(kept.hint("merge"), "id", "left_semi").withColumn("nth", nth).where("nth = 1").select("doc.*")
     return once.unionByName(docs.where(F.col(id_col).isNull()))
