@@ -10,9 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.filling import fill_missing_values_tables, resolve_repeated_ids
+from starmart.plans.filling import fill_missing_values_tables, for_each_table, resolve_repeated_ids
 from starmart.plans.warehouse import BuildParams, Star, build_star
-from starmart.session import new_version
+from starmart.session import materialize, new_version
 from starmart.sources.schemas import SOURCE_TABLES
 from starmart.sources.tables import read_tables
 from starmart.sources.writers import write_csv_export, write_table
@@ -28,11 +28,10 @@ def build_warehouse(
 ) -> tuple[Star, dict[str, int]]:
     """Build and publish the star; returns it (read back) and table row counts."""
     raw = read_tables(spark, base_dir, SOURCE_TABLES)
-    current = resolve_repeated_ids(raw, on_repeated_id)
+    resolved = resolve_repeated_ids(raw, on_repeated_id)
+    current = for_each_table(resolved, lambda name: materialize(resolved[name], "current"))
     filled = fill_missing_values_tables(current)
-    landed = {}
-    for name, df in filled.items():
-        landed[name] = spark.read.parquet(write_table(df, f"{out_dir}/filled/{name}"))
+    landed = for_each_table(filled, lambda name: spark.read.parquet(write_table(filled[name], f"{out_dir}/filled/{name}")))
 
     def publish(name: str, df: DataFrame) -> DataFrame:
         folder = "work" if name == "property_activity" else "tables"
