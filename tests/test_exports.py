@@ -28,6 +28,15 @@ def test_json_array_object_and_empty(spark, tmp_path):
     assert (row["sale_id"], row["sale_amount"], row["sale_date"]) == (7, 1000.5, "1/2/2024")
 
 
+def test_json_numbers_keep_every_digit(spark, tmp_path):
+    os.makedirs(tmp_path / "address.json")
+    # Made-up records for the test: an id too long for a double, numbers in a text column, a number as text.
+    (tmp_path / "address.json" / "a.json").write_text(
+        '[{"address_id": 9007199254740993, "zip_code": 1.50, "latitude": "40.5"}, {"address_id": 2, "zip_code": 75001, "latitude": 7}]')
+    rows = read_json_records(spark, str(tmp_path), ["address"])["address"].orderBy("address_id").collect()
+    assert [(r["address_id"], r["zip_code"], r["latitude"]) for r in rows] == [(2, "75001", 7.0), (9007199254740993, "1.50", 40.5)]
+
+
 def test_broken_json_is_named(spark, tmp_path):
     os.makedirs(tmp_path / "sale.json")
     # Made-up records for the test; the second file is cut off.
