@@ -193,14 +193,22 @@ def train_price_model(
     max_depth: int = 8,
     max_bins: int = 64,
     seed: int = 42,
+    part_rows: int = 400_000,
 ) -> dict | None:
     """Fit, save and evaluate; returns train_rows, test_rows, r2_score,
-    model_path, or None when there are no complete rows."""
+    model_path, or None when there are no complete rows.
+
+    A training task holds ``part_rows`` rows or so at most, however many there are."""
     features = list(features)
     rows = complete_rows(df, [*features, label]).select(key, *features, F.col(label).cast("double").alias(label))
     if not features or rows.limit(1).count() == 0:
         return None
     rows = materialize(rows, "price-features")
+    # The stored rows are small, but each takes about 1 KB in training, which notes its weight in every tree.
+    # Parts of equal size in a fixed order keep that out of a few large tasks.  Every part sends
+    # its counts for each split, so there are no more than 16 until they reach their full size.
+    n = rows.count()
+    rows = rows.repartition(math.ceil(n / min(max(n / 16, 25_000), part_rows)), key).sortWithinPartitions(key)
     test_flag = split_column(rows, key)
     flagged = rows.withColumn("_test", test_flag)
     vec = VectorAssembler(inputCols=features, outputCol="features").transform(flagged)

@@ -96,3 +96,15 @@ def test_price_model_learns_planted_signal_and_reloads(spark, tmp_path):
     assert a == b
     labels = df.agg(F.min("TransactionValue"), F.max("TransactionValue")).first()
     assert all(labels[0] <= v <= labels[1] for v in a.values())
+
+
+def test_price_model_does_not_depend_on_how_rows_are_dealt(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(int, rng.integers(1, 1000, 8)), float(rng.normal(1000, 300))) for i in range(300)]
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["TransactionID", *models.PRICE_FEATURES, "TransactionValue"]))
+    found = []
+    for parts in (1, 7):
+        path = str(tmp_path / f"model-{parts}")
+        models.train_price_model(df.repartition(parts), "TransactionID", path, num_trees=5, part_rows=100)
+        found.append(sorted(map(tuple, models.score_price_model(df, "TransactionID", path).collect())))
+    assert found[0] == found[1]
