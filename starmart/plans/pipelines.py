@@ -34,7 +34,7 @@ def build_warehouse(
     landed = for_each_table(filled, lambda name: spark.read.parquet(write_table(filled[name], f"{out_dir}/filled/{name}")))
 
     def publish(name: str, df: DataFrame) -> DataFrame:
-        folder = "work" if name == "property_activity" else "tables"
+        folder = "work" if name in ("current_property", "property_activity") else "tables"
         return spark.read.parquet(write_table(df, f"{out_dir}/{folder}/{name}"))
 
     star = build_star(landed, params, materialize=publish)

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -285,9 +286,10 @@ def build_star(
 
     Repeated ids follow the current-row rules of ``current_rows``; NULL foreign
     keys match nothing.  ``materialize(name, df)``, when given, is applied to
-    the per-property activity and to each dimension before the fact uses them
+    the current properties, their activity and each dimension before the fact uses them
     (for example writing them out and reading them back), so the published
-    dimensions and the keys in the fact come from the same computation.
+    dimensions and the keys in the fact come from the same computation.  It is called
+    from several threads.
     """
     def keep(name: str, df: DataFrame) -> DataFrame:
         return materialize(name, df) if materialize is not None else df
@@ -295,14 +297,28 @@ def build_star(
     spark = tables["sale"].sparkSession
     sale = current_rows(tables["sale"], TABLES["sale"])
     rent = current_rows(tables["rent"], TABLES["rent"])
-    prop = current_rows(tables["property"], TABLES["property"])
+    # The activity, the listings and the fact all need the current properties; whole rows are shuffled to find them.
+    prop = keep("current_property", current_rows(tables["property"], TABLES["property"]))
     commission = current_rows(tables["commission"], TABLES["commission"])
+    tx = (
+        union_transactions(sale, rent)
+        .where(F.col("Date").between(F.lit(params.start), F.lit(params.end)))
+        .withColumn("_kind", F.when(F.col("TransactionType") == "Sale", 0).otherwise(1))
+    )
 
-    activity = keep("property_activity", property_activity(prop, tables["visit"], tables["maintenance"]))
-    d_date = keep("Dim_Date", dim_date(spark, params.start, params.end))
-    d_loc = keep("Dim_Location", dim_location(tables["address"]))
-    d_agent = keep("Dim_Agent", dim_agent(tables["agent"], params.as_of))
-    d_details = keep("Dim_PropertyDetails", dim_property_details(tables["features"], params.as_of))
+    steps = {
+        "property_activity": lambda: property_activity(prop, tables["visit"], tables["maintenance"]),
+        # Numbering reads the in-range transactions twice (id quantiles, then the
+        # numbering itself); materializing them first avoids recomputing the
+        # deduplication of sales and leases.
+        "in_range_transactions": lambda: tx,
+        "Dim_Date": lambda: dim_date(spark, params.start, params.end),
+        "Dim_Location": lambda: dim_location(tables["address"]),
+        "Dim_Agent": lambda: dim_agent(tables["agent"], params.as_of),
+        "Dim_PropertyDetails": lambda: dim_property_details(tables["features"], params.as_of),
+    }
+    with ThreadPoolExecutor(4) as pool:  # none of them depends on another
+        activity, tx, d_date, d_loc, d_agent, d_details = pool.map(lambda name: keep(name, steps[name]()), steps)
     d_listing = keep("Dim_Listing", dim_listing(prop, activity))
 
     # One row per current property with every dimension key it resolves to.
@@ -329,16 +345,7 @@ def build_star(
         )
     )
 
-    tx = (
-        union_transactions(sale, rent)
-        .where(F.col("Date").between(F.lit(params.start), F.lit(params.end)))
-        .withColumn("_kind", F.when(F.col("TransactionType") == "Sale", 0).otherwise(1))
-    )
-    # Numbering reads the in-range transactions twice (id quantiles, then the
-    # numbering itself); materializing them first avoids recomputing the
-    # deduplication of sales and leases.
-    tx = sequence_ids(keep("in_range_transactions", tx), ["_kind", "SourceID"], "TransactionID")
-
+    tx = sequence_ids(tx, ["_kind", "SourceID"], "TransactionID")
     comm = commission.select(
         "commission_id",
         F.col("commission_rate").alias("CommissionRate"),

@@ -87,3 +87,16 @@ def test_snapshot_joins_property_details_without_broadcast(spark, small_dir):
     snapshot = fact_snapshot(load_star(spark, small_dir)[1], "TransactionType")
     plan = snapshot.select("TransactionType", "LotArea")._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin [PropertyDetailsID" in plan
+
+
+def test_current_properties_are_found_once(spark, small_dir, tmp_path):
+    read_by = []
+
+    def store(name, df):
+        read_by.extend([name] * any("/property.parquet" in f for f in df.inputFiles()))
+        df.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    star = build_star(read_tables(spark, small_dir, SOURCE_TABLES), materialize=store)
+    assert read_by == ["current_property"]
+    assert not any("/property.parquet" in f for f in star.transactions.inputFiles())
