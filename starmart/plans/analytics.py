@@ -201,7 +201,8 @@ def run_snapshot_analytics(
 
     seg, model = models.cluster(snap, "TransactionID")
     model.save(spark, f"{out_dir}/models/segment_model")
-    write_csv_export(seg, f"{out_dir}/reports/property_segments")
+    # One task writes the single file; the segments are found before, in parallel.
+    write_csv_export(materialize(seg, "segments"), f"{out_dir}/reports/property_segments")
 
     flagged, forest = iforest.detect_anomalies(snap, "TransactionID", models.ANOMALY_FEATURES)
     if forest is not None:
