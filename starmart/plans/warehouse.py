@@ -101,13 +101,13 @@ def property_activity(property_: DataFrame, visit: DataFrame, maintenance: DataF
     """
     props = property_.select("property_id").where(F.col("property_id").isNotNull()).distinct()
     visits = (
-        visit.select("visit_id", "property_id", "visit_date")
+        visit.select("visit_id", "property_id", parse_us_date("visit_date").alias("day"))  # shuffled as a date, not as text
         .where(F.col("property_id").isNotNull())
         .dropDuplicates(["visit_id"])
         .groupBy("property_id")
         .agg(
             F.count(F.lit(1)).alias("_nv"),
-            F.max(parse_us_date("visit_date")).alias("LastVisit"),
+            F.max("day").alias("LastVisit"),
         )
     )
     costs = (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.plans.filling import fill_table, resolve_repeated_ids
 from starmart.plans.jobs import load_star
 from starmart.plans.pipelines import build_warehouse
-from starmart.plans.warehouse import build_star, fact_snapshot
+from starmart.plans.warehouse import build_star, fact_snapshot, property_activity
 from starmart.sources.schemas import SOURCE_TABLES, TABLES
 from starmart.sources.tables import read_tables
 
@@ -100,3 +100,10 @@ def test_current_properties_are_found_once(spark, small_dir, tmp_path):
     star = build_star(read_tables(spark, small_dir, SOURCE_TABLES), materialize=store)
     assert read_by == ["current_property"]
     assert not any("/property.parquet" in f for f in star.transactions.inputFiles())
+
+
+def test_visits_are_deduplicated_without_sorting(spark, small_dir, capsys):
+    tables = read_tables(spark, small_dir, ["property", "visit", "maintenance"])
+    property_activity(tables["property"], tables["visit"], tables["maintenance"]).explain()
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
