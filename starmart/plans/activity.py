@@ -14,7 +14,7 @@ from starmart.plans.jobs import load_star, _snapshot_with_type
 from starmart.session import kept_dir
 from starmart.sources.schemas import TABLES
 from starmart.sources.tables import read_table, read_tables
-from starmart.streaming.upsert import KeyedTable
+from starmart.streaming.upsert import PART, KeyedTable
 
 LISTING_VALUES = tuple(c for c in TABLES["property"].columns if c not in ("property_id", "listing_date"))
 
@@ -172,7 +172,7 @@ class CurrentListings:
             F.when(F.col(c).isNotNull(), F.struct(date.isNotNull().alias("known"), date.alias("date"), F.col(c).alias("value"))).alias(c)
             for c in LISTING_VALUES
         ])
-        return self.table.merge(dated, lambda rows: rows.groupBy("property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]))
+        return self.table.merge(dated, lambda rows: rows.groupBy(PART, "property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]))
 
     def values(self, rows: DataFrame) -> DataFrame:
         """Stored rows without the dates that the single values came from."""

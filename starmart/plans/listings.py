@@ -11,7 +11,7 @@ from starmart.functions.parsing import parse_us_date
 from starmart.plans.warehouse import DEFAULT_END
 from starmart.session import kept_dir, new_version
 from starmart.sources.tables import read_table
-from starmart.streaming.upsert import KeyedTable
+from starmart.streaming.upsert import PART, KeyedTable
 
 #: What makes a version; of two on one day the greater counts, compared in this order.
 TERMS = ("asking_amount", "address_id", "owner_id", "agent_id", "feature_id", "listing_type")
@@ -27,7 +27,7 @@ class ListingHistory:
         """Take in listing records that have a usable date."""
         dated = records.select("property_id", parse_us_date("listing_date").alias("listing_date"), *TERMS).where("listing_date IS NOT NULL")
         greatest = F.max(F.struct(*TERMS)).alias("terms")
-        self.table.merge(dated, lambda rows: rows.groupBy("property_id", "listing_date").agg(greatest).select("property_id", "listing_date", "terms.*"))
+        self.table.merge(dated, lambda rows: rows.groupBy(PART, "property_id", "listing_date").agg(greatest).select(PART, "property_id", "listing_date", "terms.*"))
 
     def versions(self) -> DataFrame:
         """One row per version: a day on which a property's terms changed, to the day before the next."""

@@ -25,14 +25,21 @@ from starmart.functions.parsing import parse_us_date
 from starmart.operators.cleaning import current_rows
 from starmart.operators.ordering import extend_keys
 from starmart.plans.warehouse import (
-    AGENT_ATTRS, DEFAULT_AS_OF, LISTING_ATTRS, LOCATION_ATTRS, SNAPSHOT_COLUMNS, agent_profiles, dim_property_details, location_attributes, measures, property_activity, union_transactions,
+    AGENT_ATTRS, DEFAULT_AS_OF, LISTING_ATTRS, LOCATION_ATTRS, SNAPSHOT_COLUMNS,
+    activity_columns, agent_profiles, dim_property_details, location_attributes, measures, repair_totals, union_transactions, visit_totals,
 )
 from starmart.session import discard, kept_dir, latest_version, materialize, new_version
 from starmart.sources.schemas import STAR_INPUTS, TABLES
-from starmart.streaming.upsert import KeyedTable
+from starmart.streaming.upsert import PART, KeyedTable
 
-#: Long texts that the warehouse never uses stay out of the store.
-UNUSED = ("description", "maintenance_type", "street_address", "payment_method")
+#: Columns that the warehouse never uses stay out of the store.
+UNUSED = {
+    "address": ("street_address", "latitude", "longitude"),
+    "commission": ("payment_method",),
+    "maintenance": ("maintenance_type", "maintenance_date", "description"),
+    "rent": ("rent_start_date", "rent_end_date", "contract_id"),
+    "visit": ("client_id", "description"),
+}
 
 
 class StoredWarehouse:
@@ -53,11 +60,12 @@ class StoredWarehouse:
 
         The stored range is extended to ``start``..``end`` and never shrinks; rows delivered
         earlier enter once the range reaches them.  Tables missing from a delivery stay as they are.
+        Each delivered table is read several times, so it should be a stored one.
         """
         known = self.date_range()
         if known:
             start, end = min(start, known[0]), max(end, known[1])
-        merge = lambda name: self.sources[name].merge(delivery[name].drop(*UNUSED), lambda rows: _current(rows, name))
+        merge = lambda name: self.sources[name].merge(delivery[name].drop(*UNUSED.get(name, ())), lambda rows: _current(rows, name), stored=True)
         with ThreadPoolExecutor(len(STAR_INPUTS)) as pool:  # the tables don't depend on each other
             list(pool.map(merge, delivery))
         if missing := [n for n, t in self.sources.items() if n not in delivery and not t.parts()]:
@@ -67,8 +75,8 @@ class StoredWarehouse:
             tables.setdefault(name, self.spark.createDataFrame([], TABLES[name].schema))
 
         changed = materialize(_touched(tables, delivery, known, start, end), "touched-transactions")
-        replace = lambda rows: rows.groupBy("SourceID", "TransactionType").agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:]), "_new").alias("r")).select(
-            "TransactionType", "SourceID", "r.*"
+        replace = lambda rows: rows.groupBy(PART, "SourceID", "TransactionType").agg(F.max_by(F.struct(*SNAPSHOT_COLUMNS[1:]), "_new").alias("r")).select(
+            PART, "TransactionType", "SourceID", "r.*"
         ).where("Date IS NOT NULL")  # what has left the range has no date
         result = self.snapshot.merge(_snapshot_rows(tables, changed, start, end, as_of), replace)
         discard(changed)
@@ -93,9 +101,9 @@ def _current(rows: DataFrame, name: str) -> DataFrame:
     """One row per id; where the full build has no rule for repeated ids, the greatest row counts."""
     spec = TABLES[name]
     if spec.latest_by or spec.copies_share_key:
-        return current_rows(rows.drop("_new"), spec)
-    payload = [c for c in rows.columns if c not in (spec.key, "_new")]
-    return rows.groupBy(spec.key).agg(F.max(F.struct(*payload)).alias("r")).select(spec.key, "r.*")
+        return current_rows(rows.drop("_new"), spec, [PART])
+    payload = [c for c in rows.columns if c not in (PART, spec.key, "_new")]
+    return rows.groupBy(PART, spec.key).agg(F.max(F.struct(*payload)).alias("r")).select(PART, spec.key, "r.*")
 
 
 def _touched(tables: dict[str, DataFrame], delivery: dict[str, DataFrame], known: tuple[dt.date, dt.date] | None, start: dt.date, end: dt.date) -> DataFrame:
@@ -129,21 +137,23 @@ def _touched(tables: dict[str, DataFrame], delivery: dict[str, DataFrame], known
 def _snapshot_rows(tables: dict[str, DataFrame], transactions: DataFrame, start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
     """Snapshot rows of the given transactions; those outside the range come without a date."""
     ids = transactions.select("property_id").distinct()
-    listings = tables["property"].join(ids, "property_id", "left_semi")
-    only = lambda name: tables[name].join(ids, "property_id", "left_semi")
+    # Totals come first and are small; where there are few ids, Spark looks for those before it adds up.
+    only = lambda df: df.join(ids, "property_id", "left_semi")
+    visits = only(visit_totals(tables["visit"].select("property_id", parse_us_date("visit_date").alias("day"))))
     listed = (
-        listings.select(
+        only(tables["property"]).select(
             "property_id", "address_id", "agent_id", "feature_id", parse_us_date("listing_date").alias("listing_date"),
             F.col("asking_amount").alias("AskedAmount"), F.col("listing_type").alias("ListingType"),
         )
-        .join(property_activity(listings, only("visit"), only("maintenance")), "property_id", "left")
         .join(location_attributes(tables["address"]), "address_id", "left")
         .join(agent_profiles(tables["agent"], as_of), "agent_id", "left")
         .join(dim_property_details(tables["features"], as_of).withColumnRenamed("PropertyDetailsID", "feature_id"), "feature_id", "left")
+        .join(visits, "property_id", "left").join(only(repair_totals(tables["maintenance"])), "property_id", "left")
+        .withColumns(dict(zip(("NumVisits", "LastVisit", "MaintenanceExp"), activity_columns())))
     )
     fees = tables["commission"].select("commission_id", F.col("commission_rate").alias("CommissionRate"), F.col("commission_amount").alias("CommissionValue"))
     inside = transactions.withColumn("Date", F.when(F.col("Date").between(F.lit(start), F.lit(end)), F.col("Date")))
-    wide = inside.join(listed, "property_id", "left").join(fees, "commission_id", "left")
+    wide = inside.join(fees, "commission_id", "left").join(listed, "property_id", "left")
     computed = {c: F.col(c) for c in SNAPSHOT_COLUMNS[1:]} | calendar_columns("Date") | dict(zip(MEASURES, measures()))
     return wide.select("TransactionType", "SourceID", *[computed[c].alias(c) for c in SNAPSHOT_COLUMNS[1:]])
 

@@ -100,35 +100,43 @@ def property_activity(property_: DataFrame, visit: DataFrame, maintenance: DataF
     decimal and truncated toward zero.
     """
     props = property_.select("property_id").where(F.col("property_id").isNotNull()).distinct()
-    visits = (
-        visit.select("visit_id", "property_id", parse_us_date("visit_date").alias("day"))  # shuffled as a date, not as text
+    # Visits are shuffled with their day as a date, not as text.
+    visits = visit_totals(
+        visit.select("visit_id", "property_id", parse_us_date("visit_date").alias("day"))
         .where(F.col("property_id").isNotNull())
         .dropDuplicates(["visit_id"])
-        .groupBy("property_id")
-        .agg(
-            F.count(F.lit(1)).alias("_nv"),
-            F.max("day").alias("LastVisit"),
-        )
     )
-    costs = (
+    costs = repair_totals(
         maintenance.select("maintenance_id", "property_id", "cost")
         .where(F.col("property_id").isNotNull())
         .dropDuplicates(["maintenance_id"])
-        .groupBy("property_id")
-        .agg(F.sum(F.col("cost").cast("decimal(38,6)")).alias("_cost"))
     )
     return (
         props.join(visits, "property_id", "left")
         .join(costs, "property_id", "left")
-        .select(
-            "property_id",
-            F.coalesce(F.col("_nv"), F.lit(0)).cast("long").alias("NumVisits"),
-            "LastVisit",
-            F.coalesce(F.col("_cost").cast("long"), F.lit(0)).cast("long").alias("MaintenanceExp"),
-        )
+        .select("property_id", *activity_columns())
     )
 
 
+def visit_totals(visits: DataFrame) -> DataFrame:
+    """Number and last ``day`` of the visits to each property; every row is a visit of its own."""
+    return visits.groupBy("property_id").agg(F.count(F.lit(1)).alias("_nv"), F.max("day").alias("LastVisit"))
+
+
+def repair_totals(maintenance: DataFrame) -> DataFrame:
+    """Exact cost of the repairs of each property; every row is a repair of its own."""
+    return maintenance.groupBy("property_id").agg(F.sum(F.col("cost").cast("decimal(38,6)")).alias("_cost"))
+
+
+def activity_columns() -> list[Column]:
+    """A property's activity from ``visit_totals`` and ``repair_totals``, which may both lack it."""
+    return [
+        F.coalesce(F.col("_nv"), F.lit(0)).cast("long").alias("NumVisits"),
+        F.col("LastVisit"),
+        F.coalesce(F.col("_cost").cast("long"), F.lit(0)).cast("long").alias("MaintenanceExp"),
+    ]
+
+
 # --------------------------------------------------------------------------- #
 # Dimensions
 # --------------------------------------------------------------------------- #

@@ -56,22 +56,25 @@ class KeyedTable:
         whole = dict(df.dtypes)[self.keys[0]] in ("bigint", "int")
         return F.coalesce((F.col(self.keys[0]) if whole else F.xxhash64(*self.keys)).cast("double"), F.lit(float("-inf")))
 
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame | None, DataFrame | None]:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], stored: bool = False) -> tuple[DataFrame | None, DataFrame | None]:
         """Bring stored and new rows together in the ranges that the batch touches.
 
         ``combine`` gets both, in the columns of the batch and with ``_new`` to tell them apart,
-        and returns one row per key.
+        and returns one row per key.  It also gets and keeps ``part``, the same for all rows of
+        a key.  Rows are dealt by it, so grouping by it and the key moves them no further.
+        A batch that is ``stored`` can be read again at little cost, so it isn't written first.
         Returns the touched ranges as they were and as they are, None where there is nothing;
         what they were can be read until the next merge.
         """
         # Written first: a streaming batch may only be computed once.
-        new = materialize(batch, "merge-batch")
+        new = batch if stored else materialize(batch, "merge-batch")
+        done = (lambda: None) if stored else (lambda: discard(new))
         known = self.parts() or [Part(float("-inf"), -1, 0)]
         lows = [p.low for p in known]
         into = lambda df, cuts: range_bucket(df, self._place(df), cuts[1:], RANGE)
         arriving = {r[RANGE]: r["count"] for r in into(new, lows).groupBy(RANGE).count().collect()}  # one entry per range
         if not arriving:
-            discard(new)
+            done()
             return None, None
         touched = [known[i] for i in sorted(arriving)]
         before = self._read([p for p in touched if p.part >= 0])
@@ -94,10 +97,10 @@ class KeyedTable:
         free = (n for n in range(len(used) + len(rewritten)) if n not in used)
         folders = {i: next(free) for i in sorted(rewritten)}
         number = time.time_ns()
-        merged = into(combine(rows).drop(NEW).withColumn(MERGE, F.lit(number)), cuts)
         folder = F.lit([folders.get(i, -1) for i in range(len(cuts))])
+        dealt = into(rows, cuts).withColumn(PART, folder[F.col(RANGE).cast("int")]).drop(RANGE).repartition(len(folders), PART)
         (
-            merged.withColumn(PART, folder[F.col(RANGE).cast("int")]).drop(RANGE).repartition(len(folders), PART)
+            combine(dealt).drop(NEW).withColumn(MERGE, F.lit(number))
             .write.partitionBy(PART).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(f"{self.path}/rows")
         )
         # A range that lost all its rows has no new folder, and an old one of that number may be left.
@@ -107,7 +110,7 @@ class KeyedTable:
         kept = [p for i, p in enumerate(known) if i not in arriving and p.part >= 0]
         catalogue = self.spark.createDataFrame([(p.low, p.part, p.rows) for p in kept + rewritten_parts], "low double, part int, rows long")
         catalogue.coalesce(1).write.mode("overwrite").parquet(other_slot(self.spark, f"{self.path}/catalogue"))
-        discard(new)
+        done()
         return before, self._read(rewritten_parts)
 
     def upsert(self, batch: DataFrame, batch_id: int | None = None) -> None:
@@ -116,8 +119,8 @@ class KeyedTable:
         A batch that is replayed replaces its own rows.
         """
         payload = [c for c in batch.columns if c not in self.keys]
-        newest = lambda rows: rows.groupBy(*self.keys).agg(F.max_by(F.struct(*payload), NEW).alias("_row")).select(
-            *[F.col(f"_row.{c}").alias(c) if c in payload else F.col(c) for c in batch.columns]
+        newest = lambda rows: rows.groupBy(PART, *self.keys).agg(F.max_by(F.struct(*payload), NEW).alias("_row")).select(
+            PART, *[F.col(f"_row.{c}").alias(c) if c in payload else F.col(c) for c in batch.columns]
         )
         self.merge(batch, newest)
 

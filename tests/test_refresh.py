@@ -63,6 +63,20 @@ def test_a_stored_table_grows_without_growing_parts(spark, tmp_path):
     assert table.parts() == []
 
 
+def test_a_batch_is_moved_once(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path / "rows"), ["id"], part_rows=50)
+
+    def largest(rows):
+        found = rows.groupBy("part", "id").agg(F.max("n").alias("n"))
+        found.explain()
+        return found
+
+    for n in (1, 2):
+        table.merge(spark.range(100).select("id", F.lit(n).alias("n")), largest, stored=True)
+        assert capsys.readouterr().out.count("Exchange") == 1
+    assert [(r.id, r.n) for r in table.current().orderBy("id").collect()] == [(i, 2) for i in range(100)]
+
+
 def test_stored_tables_with_text_and_missing_keys(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path / "rows"), ["name"], part_rows=10)
     for n in range(3):
