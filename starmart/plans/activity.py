@@ -165,14 +165,14 @@ class CurrentListings:
     def __init__(self, spark: SparkSession, path: str, part_rows: int = 1_000_000):
         self.table = KeyedTable(spark, path, ["property_id"], part_rows)
 
-    def merge(self, records: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    def merge(self, records: DataFrame, stored: bool = False) -> tuple[DataFrame | None, DataFrame | None]:
         """Update or insert the properties of a batch of listing records; see ``KeyedTable.merge``."""
         date = parse_us_date("listing_date")
         dated = records.select("property_id", date.alias("listing_date"), *[
             F.when(F.col(c).isNotNull(), F.struct(date.isNotNull().alias("known"), date.alias("date"), F.col(c).alias("value"))).alias(c)
             for c in LISTING_VALUES
         ])
-        return self.table.merge(dated, lambda rows: rows.groupBy(PART, "property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]))
+        return self.table.merge(dated, lambda rows: rows.groupBy(PART, "property_id").agg(*[F.max(c).alias(c) for c in ("listing_date", *LISTING_VALUES)]), stored)
 
     def values(self, rows: DataFrame) -> DataFrame:
         """Stored rows without the dates that the single values came from."""

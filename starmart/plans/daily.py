@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +44,27 @@ def count_changes(before: DataFrame | None, after: DataFrame | None, keys: Seque
     return tuple(found)
 
 
+def _update_listings(spark: SparkSession, store: str, delivery: dict[str, DataFrame]) -> tuple[int, int, int, int]:
+    """Merge the delivered listings; returns the number stored and what ``count_changes`` finds."""
+    listings = CurrentListings(spark, kept_dir(spark, "daily-listings", store))
+    changes = 0, 0, 0
+    if "property" in delivery:
+        touched = [df and listings.values(df) for df in listings.merge(delivery["property"], stored=True)]
+        changes = count_changes(*touched, ["property_id"])
+    return sum(p.rows for p in listings.table.parts()), *changes
+
+
+def _update_trend(spark: SparkSession, store: str, warehouse: StoredWarehouse) -> tuple[int, int, int, int]:
+    """Store the monthly trend anew; returns its number of rows and what ``count_changes`` finds."""
+    known = latest_version(spark, "daily-trend", store)
+    path = new_version(spark, "daily-trend", store)
+    if not warehouse.snapshot.parts():
+        return 0, 0, 0, 0
+    reports.trend_by_period(warehouse.snapshot.current()).write.mode("overwrite").parquet(path)
+    trend = spark.read.parquet(path)
+    return trend.count(), *count_changes(known and spark.read.parquet(known), trend, ["Period"])
+
+
 def daily_update(
     spark: SparkSession, store: str, delivery: dict[str, DataFrame], start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END
 ) -> DataFrame:
@@ -51,27 +73,19 @@ def daily_update(
     Returns and stores one row per result: its number of rows and how many keys the run
     added, changed and removed.
     """
-    report = []
-    listings = CurrentListings(spark, kept_dir(spark, "daily-listings", store))
-    if "property" in delivery:
-        touched = [df and listings.values(df) for df in listings.merge(delivery["property"])]
-        report.append(("current_listings", sum(p.rows for p in listings.table.parts()), *count_changes(*touched, ["property_id"])))
-    else:
-        report.append(("current_listings", sum(p.rows for p in listings.table.parts()), 0, 0, 0))
-
     warehouse = StoredWarehouse(spark, store)
-    touched = warehouse.refresh(delivery, start, end)
-    warehouse.refresh_keys()
-    report.append(("warehouse", sum(p.rows for p in warehouse.snapshot.parts()), *count_changes(*touched, ["SourceID", "TransactionType"])))
-
-    known = latest_version(spark, "daily-trend", store)
-    path = new_version(spark, "daily-trend", store)
-    if warehouse.snapshot.parts():
-        reports.trend_by_period(warehouse.snapshot.current()).write.mode("overwrite").parquet(path)
-        trend = spark.read.parquet(path)
-        report.append(("trend_by_period", trend.count(), *count_changes(known and spark.read.parquet(known), trend, ["Period"])))
-    else:
-        report.append(("trend_by_period", 0, 0, 0, 0))
+    with ThreadPoolExecutor(4) as pool:  # the listings don't depend on the warehouse, nor its keys, changes and trend on each other
+        listings = pool.submit(_update_listings, spark, store, delivery)
+        touched = warehouse.refresh(delivery, start, end)
+        keys = pool.submit(warehouse.refresh_keys)
+        trend = pool.submit(_update_trend, spark, store, warehouse)
+        changes = count_changes(*touched, ["SourceID", "TransactionType"])
+        keys.result()
+        report = [
+            ("current_listings", *listings.result()),
+            ("warehouse", sum(p.rows for p in warehouse.snapshot.parts()), *changes),
+            ("trend_by_period", *trend.result()),
+        ]
     path = new_version(spark, "daily-report", store)
     spark.createDataFrame(report, "result string, rows long, added long, changed long, removed long").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -41,6 +41,9 @@ UNUSED = {
     "visit": ("client_id", "description"),
 }
 
+#: The attributes and the key of each dimension that gets lasting keys.
+DIMENSIONS = {"Dim_Location": (LOCATION_ATTRS, "LocationID"), "Dim_Agent": (AGENT_ATTRS, "AgentID"), "Dim_Listing": (LISTING_ATTRS, "ListingID")}
+
 
 class StoredWarehouse:
     """The stored source rows and snapshot named ``store``, the same in every session."""
@@ -86,15 +89,17 @@ class StoredWarehouse:
 
     def refresh_keys(self) -> dict[str, DataFrame]:
         """Give every attribute tuple of the snapshot a dimension key; a key means the same tuple for good."""
-        tables = {}
-        for name, attrs, out in (("Dim_Location", LOCATION_ATTRS, "LocationID"), ("Dim_Agent", AGENT_ATTRS, "AgentID"), ("Dim_Listing", LISTING_ATTRS, "ListingID")):
+        if not self.snapshot.parts():
+            return {}
+
+        def refresh(name: str) -> DataFrame:
             known = latest_version(self.spark, name, self.store)
             path = new_version(self.spark, name, self.store)
-            if self.snapshot.parts():
-                rows = extend_keys(known and self.spark.read.parquet(known), self.snapshot.current(), attrs, out)
-                rows.write.mode("overwrite").parquet(path)
-                tables[name] = self.spark.read.parquet(path)
-        return tables
+            extend_keys(known and self.spark.read.parquet(known), self.snapshot.current(), *DIMENSIONS[name]).write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+
+        with ThreadPoolExecutor(len(DIMENSIONS)) as pool:
+            return dict(zip(DIMENSIONS, pool.map(refresh, DIMENSIONS)))
 
 
 def _current(rows: DataFrame, name: str) -> DataFrame:

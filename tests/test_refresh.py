@@ -87,6 +87,13 @@ def test_stored_tables_with_text_and_missing_keys(spark, tmp_path):
     assert table.current().count() == 41
 
 
+def test_stored_listings_are_not_copied_first(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.streaming.upsert.materialize", None)
+    listings = CurrentListings(spark, str(tmp_path / "listings"))
+    listings.merge(spark.createDataFrame([(1, 5, 6, 7, 8, "1/2/2023", "Sale", 100.0)], TABLES["property"].schema), stored=True)
+    assert listings.current().first()["asking_amount"] == 100.0
+
+
 def test_a_second_batch_of_listings_merges_column_by_column(spark, tmp_path):
     # Made-up listings: the later record lacks an amount, and an older one arrives last.
     schema = TABLES["property"].schema
